@@ -48,7 +48,7 @@ def fit_type_model(train: DataFrame, label: str = "label") -> tuple[list[str], P
     stages = [
         RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=r"\s+", toLowercase=True),
         HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=_FEATURES),
-        LogisticRegression(featuresCol="_tf", labelCol="_y", family="multinomial", regParam=0.01, maxIter=60),
+        LogisticRegression(featuresCol="_tf", labelCol="_y", family="multinomial", regParam=0.01, maxIter=25),
     ]
     return list(indexer.labels), Pipeline(stages=stages).fit(_text(indexer.transform(train)))
 

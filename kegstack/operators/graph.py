@@ -64,7 +64,7 @@ def connected_components(links: DataFrame, node: str = "node", key: str = "key")
     keys and nodes until no label changes; a hot key is reduced map-side, so no
     task ever gathers all nodes of a key. Returns ``(node, component)``.
     """
-    pairs = links.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct()
+    pairs = links.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct().checkpoint(eager=True)
     labels = pairs.select("n").distinct().withColumn("c", F.col("n"))
     step = 0
     while True:

@@ -347,7 +347,7 @@ def type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted brewery type for clean listings whose type is missing or unknown."""
     from kegstack.operators.classify import fit_type_model, predict_types
 
-    rows = labelled(silver_rows(spark, tables_dir))
+    rows = labelled(silver_rows(spark, tables_dir)).checkpoint(eager=True)
     model = fit_type_model(rows.filter(F.col("label").isNotNull()))
     return predict_types(model, rows.filter(F.col("label").isNull()))
 
