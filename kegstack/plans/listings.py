@@ -124,10 +124,19 @@ def run_type_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.join(run_times(spark, tables_dir), "run_id", "left").select("run_id", "run_at", "brewery_type", "listings")
 
 
-def quarantine_reasons(trimmed: DataFrame) -> F.Column:
-    """Reasons a trimmed raw record cannot be used as is, in a fixed order."""
-    lon, lat = F.col("longitude").try_cast("double"), F.col("latitude").try_cast("double")
-    corrupt = is_corrupt_row()
+def quarantine_reasons(trimmed: DataFrame) -> DataFrame:
+    """Add ``reasons``: why a trimmed raw record cannot be used as is, in a fixed order.
+
+    The parsed coordinates and the corrupt-row test are computed once in their own
+    projection, and the reasons are built from those plain columns.
+    """
+    flags = trimmed.select(
+        "*",
+        is_corrupt_row().alias("_corrupt"),
+        F.col("longitude").try_cast("double").alias("_lon"),
+        F.col("latitude").try_cast("double").alias("_lat"),
+    )
+    lon, lat, corrupt = F.col("_lon"), F.col("_lat"), F.col("_corrupt")
     out_of_range = (lat.isNotNull() & (F.isnan(lat) | ~lat.between(-90.0, 90.0))) | (
         lon.isNotNull() & (F.isnan(lon) | ~lon.between(-180.0, 180.0))
     )
@@ -139,16 +148,27 @@ def quarantine_reasons(trimmed: DataFrame) -> F.Column:
         F.when(F.col("latitude").isNotNull() & lat.isNull(), "bad_latitude"),
         F.when(out_of_range, "out_of_range"),
     ]
-    return F.array_compact(F.array(*reasons))
+    return flags.withColumn("reasons", F.array_compact(F.array(*reasons))).drop("_corrupt", "_lon", "_lat")
 
 
 def quarantine_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed records set aside before cleaning, each with its reasons."""
     trimmed = clean.trim_strings(landed_records(spark, tables_dir))
-    flagged = trimmed.select("run_id", "page", "id", quarantine_reasons(trimmed).alias("reasons"))
+    flagged = quarantine_reasons(trimmed).select("run_id", "page", "id", "reasons")
     return flagged.filter(F.size("reasons") > 0)
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined records per run and reason, beside the run's landed record count (one scan)."""
+    flagged = quarantine_reasons(clean.trim_strings(landed_records(spark, tables_dir))).select("run_id", "reasons")
+    fanned = flagged.select(
+        "run_id", F.explode(F.array_union(F.array(F.lit("*")), F.col("reasons"))).alias("reason")
+    )
+    counts = fanned.groupBy("run_id", "reason").agg(F.count(F.lit(1)).alias("records"))
+    totals = counts.filter(F.col("reason") == "*").select("run_id", F.col("records").alias("landed"))
+    return counts.filter(F.col("reason") != "*").join(totals, "run_id")
+
+
 def key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids whose landed records disagree: rows, distinct versions and runs per id."""
     rows = landed_clean(spark, tables_dir).filter(F.col("id").isNotNull())

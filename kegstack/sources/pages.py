@@ -52,10 +52,7 @@ def records_from_bodies(df: DataFrame, body: str = "body", keep: tuple[str, ...]
 
 def is_corrupt_row(cols: tuple[str, ...] = LISTING_FIELDS) -> Column:
     """All 16 record fields NULL: the row a bad body produces."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNull()
-    return cond
+    return F.coalesce(*[F.col(c) for c in cols]).isNull()
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:

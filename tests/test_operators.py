@@ -220,7 +220,7 @@ def test_quarantine_reasons(spark):
          rec(id="b", longitude="200", latitude="bad"), rec(id="c", longitude="1", latitude="2")],
         RAW_RECORD,
     )
-    got = [r[0] for r in df.select(quarantine_reasons(df)).collect()]
+    got = [r["reasons"] for r in quarantine_reasons(df).collect()]
     assert got == [["corrupt"], ["null_id"], ["blank_id", "bad_longitude", "out_of_range"], ["out_of_range"],
                    ["bad_latitude", "out_of_range"], []]
 
