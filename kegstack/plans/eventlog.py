@@ -87,14 +87,15 @@ def lineage_upstream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def app_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per application log: id, start, end, completeness, and job counts by outcome."""
     ev = events(spark, tables_dir)
+    ok = F.col("valid")
     per_log = ev.groupBy("log_name").agg(
-        F.max(F.when(event_is("ApplicationStart"), F.col("e.`App ID`"))).alias("app_id"),
-        F.max(F.when(event_is("ApplicationStart"), epoch_ms("e.Timestamp"))).alias("started_at"),
-        F.max(F.when(event_is("ApplicationEnd"), epoch_ms("e.Timestamp"))).alias("ended_at"),
-        F.coalesce(F.max(event_is("ApplicationEnd")), F.lit(False)).alias("complete"),
-        F.max(~F.col("valid")).alias("truncated"),
-        F.count_if(event_is("JobStart")).alias("jobs"),
-        F.count_if(event_is("JobEnd") & (F.col("e.`Job Result`.Result") == "JobFailed")).alias("failed_jobs"),
+        F.max(F.when(ok & event_is("ApplicationStart"), F.col("e.`App ID`"))).alias("app_id"),
+        F.max(F.when(ok & event_is("ApplicationStart"), epoch_ms("e.Timestamp"))).alias("started_at"),
+        F.max(F.when(ok & event_is("ApplicationEnd"), epoch_ms("e.Timestamp"))).alias("ended_at"),
+        F.coalesce(F.max(ok & event_is("ApplicationEnd")), F.lit(False)).alias("complete"),
+        F.max(~ok).alias("truncated"),
+        F.count_if(ok & event_is("JobStart")).alias("jobs"),
+        F.count_if(ok & event_is("JobEnd") & (F.col("e.`Job Result`.Result") == "JobFailed")).alias("failed_jobs"),
     )
     running = (
         job_history(ev).filter(F.col("outcome") == "running").groupBy("log_name").agg(F.count(F.lit(1)).alias("running_jobs"))

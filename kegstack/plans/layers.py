@@ -382,3 +382,139 @@ def table_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Columns, properties and location of the clean table after a cleaning run."""
     s = _silver(spark, tables_dir, "describe")
     return tables.describe(spark, s.clean_name)
+
+
+# Jobs that keep further tables
+
+
+def latest_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the clean table where each id keeps its newest run's record, then read it back."""
+    from kegstack.plans.listings import landed_latest_per_id
+
+    s = new_settings(spark, tables_dir, "latest")
+    rows = landed_latest_per_id(spark, tables_dir)
+    tables.ensure_namespace(spark, s.namespace, f"{s.root}/catalog")
+    name = f"{s.namespace}.clean_latest"
+    tables.ensure_table(spark, name, rows.schema, f"{s.root}/clean/clean_latest", s.version)
+    tables.publish(spark, rows, name, sort_by=["country"])
+    return tables.read_table(spark, name)
+
+
+def clean_with_quarantine(spark: SparkSession, settings: Settings) -> None:
+    """Publish quarantined landed records with their reasons, then the clean table as usual.
+
+    Quarantine reads the kept pages of every run with their run and page, so each
+    set-aside record can be traced to its reply; the clean table is then built by
+    the cleaning layer from the landed files, unchanged by the quarantine.
+    """
+    from kegstack.plans.listings import landed_records, quarantine_reasons
+
+    trimmed = clean_ops.trim_strings(landed_records(spark, settings.tables_dir))
+    flagged = quarantine_reasons(trimmed).filter(F.size("reasons") > 0)
+    tables.ensure_namespace(spark, settings.namespace, f"{settings.root}/catalog")
+    name = f"{settings.namespace}.quarantine"
+    tables.ensure_table(spark, name, flagged.schema, f"{settings.root}/quarantine", settings.version)
+    tables.publish(spark, flagged, name)
+    clean(spark, settings)
+
+
+def quarantine_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every run landed, quarantined and cleaned; the quarantine table read back."""
+    s = new_settings(spark, tables_dir, "quarantine")
+    land_all(spark, s)
+    clean_with_quarantine(spark, s)
+    return tables.read_table(spark, f"{s.namespace}.quarantine").select("run_id", "page", "id", "reasons")
+
+
+def merge_history(spark: SparkSession, settings: Settings, run_id: int) -> None:
+    """Merge one run's snapshot into the type-2 history table.
+
+    For each id in the run: no current version opens version 1; a current version
+    with other values is closed at the run's time and the next version opens; equal
+    values change nothing. Runs are merged in time order, and merging a run again
+    adds nothing, because its changes already are the current versions.
+    """
+    from kegstack.plans.listings import _VALUES, run_snapshots, run_times
+
+    when = run_times(spark, settings.tables_dir).filter(F.col("run_id") == run_id)
+    snap = (
+        run_snapshots(spark, settings.tables_dir)
+        .filter((F.col("run_id") == run_id) & F.col("id").isNotNull())
+        .join(when, "run_id")
+        .select("id", F.col("run_at").alias("_at"), F.struct(*_VALUES).alias("_v"))
+    )
+    name = f"{settings.namespace}.listing_history"
+    schema = (
+        "id string, version int, valid_from timestamp, valid_to timestamp, current boolean, "
+        + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CLEAN_RECORD.fields if f.name != "id")
+    )
+    empty = spark.createDataFrame([], schema)
+    tables.ensure_namespace(spark, settings.namespace, f"{settings.root}/catalog")
+    tables.ensure_table(spark, name, empty.schema, f"{settings.root}/history", settings.version)
+    hist = spark.table(name)
+    cur = hist.filter("current").select("id", "version", "valid_from", F.struct(*_VALUES).alias("_cv"))
+    j = snap.join(cur, "id", "left")
+    changed = j.filter(
+        F.col("_cv").isNull() | (~F.col("_v").eqNullSafe(F.col("_cv")) & (F.col("_at") > F.col("valid_from")))
+    )
+    opened = changed.select(
+        "id",
+        (F.coalesce(F.col("version"), F.lit(0)) + 1).cast("int").alias("version"),
+        F.col("_at").alias("valid_from"),
+        F.lit(None).cast("timestamp").alias("valid_to"),
+        F.lit(True).alias("current"),
+        *[F.col("_v").getField(c).alias(c) for c in _VALUES],
+    )
+    closing = changed.filter(F.col("version").isNotNull()).select("id", "version", F.col("_at").alias("_end"))
+    kept = (
+        hist.join(closing, ["id", "version"], "left")
+        .withColumn("valid_to", F.coalesce(F.col("_end"), F.col("valid_to")))
+        .withColumn("current", F.col("current") & F.col("_end").isNull())
+        .drop("_end")
+    )
+    merged = kept.unionByName(opened).checkpoint(eager=True)
+    tables.publish(spark, merged, name)
+
+
+def history_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge every run into the history table in time order, merge the last run again, read back."""
+    s = new_settings(spark, tables_dir, "history")
+    runs = landable_runs(spark, tables_dir)
+    for run_id in runs:
+        merge_history(spark, s, run_id)
+    merge_history(spark, s, runs[-1])
+    return tables.read_table(spark, f"{s.namespace}.listing_history").select(
+        "id", "version", "valid_from", "valid_to", "current", "name", "brewery_type", "phone", "website_url"
+    )
+
+
+def apply_feed(spark: SparkSession, settings: Settings) -> None:
+    """Merge the change feed into the clean table in place: newest edit per listing wins.
+
+    Redelivered edits count once, so applying the same feed again changes nothing.
+    """
+    from kegstack.operators import edits as edit_ops
+    from kegstack.sources.tables import load
+
+    feed = edit_ops.normalize_edits(load(spark, settings.tables_dir, "listing_edits"))
+    merged = edit_ops.apply_edits(tables.read_table(spark, settings.clean_name), edit_ops.latest_edits(feed))
+    tables.publish(spark, merged.checkpoint(eager=True), settings.clean_name, sort_by=["country"])
+
+
+def edits_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean table from every landed run, with the change feed merged into it; read back."""
+    s = _silver(spark, tables_dir, "edits")
+    apply_feed(spark, s)
+    return tables.read_table(spark, s.clean_name)
+
+
+def resume_run(spark: SparkSession, settings: Settings, run_id: int) -> DataFrame:
+    """Land a stopped run from all its attempts (latest successful reply per page); return the gap report."""
+    from kegstack.plans.ingest import ingest_resume, resume_gaps
+
+    pages = ingest_resume(spark, settings.tables_dir, run_id).select("body")
+    staged_path = f"{settings.root}/_staging/resume-{run_id}-{uuid.uuid4().hex[:12]}"
+    pages.write.mode("errorifexists").text(staged_path)
+    staged = spark.read.text(staged_path).select(F.col("value").alias("body"))
+    staged.write.mode("overwrite" if settings.replace else "append").text(settings.landing_path)
+    return resume_gaps(spark, settings.tables_dir, run_id)

@@ -103,3 +103,28 @@ def test_preview_is_repeatable(spark, sf001):
     a = rows(layers.table_preview(spark, sf001))
     assert same_rows(a, rows(layers.table_preview(spark, sf001)))
     assert len([r for r in a if r[0] == "clean"]) == 100
+
+
+def test_table_keeping_jobs_equal_their_queries(spark, sf001):
+    assert same_rows(rows(layers.latest_refresh(spark, sf001)), rows(listings.landed_latest_per_id(spark, sf001)))
+    assert same_rows(rows(layers.quarantine_refresh(spark, sf001)), rows(listings.quarantine_records(spark, sf001)))
+    from kegstack.plans import edits
+
+    assert same_rows(rows(layers.edits_refresh(spark, sf001)), rows(edits.edits_upsert(spark, sf001)))
+
+
+def test_history_merge_equals_batch_history(spark, sf001):
+    got = layers.history_refresh(spark, sf001)
+    want = listings.listing_scd2(spark, sf001).select(*got.columns)
+    assert same_rows(rows(got), rows(want))
+
+
+def test_resume_lands_combined_pages(spark, sf001):
+    from kegstack.plans.ingest import ingest_resume
+
+    s = layers.new_settings(spark, sf001, "resume")
+    run_id = layers.latest_run(spark, sf001)
+    gaps = layers.resume_run(spark, s, run_id)
+    landed = layers.read_landed_lines(spark, s)
+    assert same_rows(rows(landed), rows(ingest_resume(spark, sf001, run_id).select("body")))
+    assert gaps.join(ingest_resume(spark, sf001, run_id), ["run_id", "page"]).count() == 0
