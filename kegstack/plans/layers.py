@@ -16,7 +16,6 @@ new folder under the session's work root, so reruns never see each other.
 from __future__ import annotations
 
 import dataclasses
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ from kegstack.plans.ingest import landed_pages
 from kegstack.plans.listings import run_times, run_snapshots
 from kegstack.schema import CLEAN_RECORD
 from kegstack.session import fresh_dir, fresh_namespace
-from kegstack.sinks import tables
+from kegstack.sinks import landing, tables
 from kegstack.sources.pages import read_landed
 
 LAYERS = ("landing", "cleaning", "reports")
@@ -48,9 +47,17 @@ class Settings:
     reports: tuple[tuple[str, str], ...] = tuple(report_ops.DEFAULT_REPORTS.items())
 
     @property
-    def landing_path(self) -> str:
+    def landing_root(self) -> str:
         return f"{self.root}/landing/listings"
 
+    @property
+    def landing_namespace(self) -> str:
+        return f"{self.namespace}_landing"
+
+    @property
+    def landing_table(self) -> str:
+        return f"{self.landing_namespace}.landed_lines"
+
     @property
     def clean_name(self) -> str:
         return f"{self.namespace}.{self.clean_table}"
@@ -73,23 +80,32 @@ def new_settings(spark: SparkSession, tables_dir: str, label: str = "refresh", *
 def land(spark: SparkSession, settings: Settings, run_id: int, replace: bool | None = None) -> None:
     """Land one run's kept pages as raw lines.
 
-    The kept pages are staged once, after the fetch data is fully read, so a
-    failure before that point leaves the landed folder untouched. With replace
-    on, the landed folder is then overwritten from the staged copy (sibling
-    folders are never touched); with replace off the lines are appended under
-    new, unique file names.
+    The kept pages are computed from the complete fetch data before anything is
+    written. With replace on they become a new landed version that takes over in
+    one catalog update; with replace off they are appended under new file names.
     """
     replace = settings.replace if replace is None else replace
     pages = landed_pages(spark, settings.tables_dir, run_id).select("body")
-    staged_path = f"{settings.root}/_staging/run={run_id}/{uuid.uuid4().hex[:12]}"
-    pages.write.mode("errorifexists").text(staged_path)
-    staged = spark.read.text(staged_path).select(F.col("value").alias("body"))
-    staged.write.mode("overwrite" if replace else "append").text(settings.landing_path)
+    _prepare(spark, settings)
+    landing.land_lines(spark, pages, settings.landing_table, settings.landing_root, replace)
+
+
+def _prepare(spark: SparkSession, settings: Settings) -> None:
+    """Create the namespaces: one for the published tables, one for the landing pointer."""
+    tables.ensure_namespace(spark, settings.namespace, f"{settings.root}/catalog")
+    tables.ensure_namespace(spark, settings.landing_namespace, f"{settings.root}/catalog_landing")
+
+
+def landing_path(spark: SparkSession, settings: Settings) -> str:
+    """Folder of the currently landed lines."""
+    _prepare(spark, settings)
+    landing.ensure_landing(spark, settings.landing_table, settings.landing_root)
+    return landing.landed_location(spark, settings.landing_table)
 
 
 def read_landed_lines(spark: SparkSession, settings: Settings) -> DataFrame:
-    """The landed folder read back as text, one row per line."""
-    return spark.read.text(settings.landing_path).select(F.col("value").alias("body"))
+    """The landed lines read back as text, one row per line."""
+    return landing.read_lines(spark, settings.landing_table)
 
 
 # Cleaning
@@ -103,7 +119,7 @@ def clean_listings(spark: SparkSession, path: str) -> DataFrame:
 
 def clean(spark: SparkSession, settings: Settings) -> bool:
     """Publish the clean table from every landed line; False when there was nothing to publish."""
-    rows = clean_listings(spark, settings.landing_path)
+    rows = clean_listings(spark, landing_path(spark, settings))
     tables.ensure_namespace(spark, settings.namespace, f"{settings.root}/catalog")
     tables.ensure_table(
         spark, settings.clean_name, CLEAN_RECORD, f"{settings.root}/clean/{settings.clean_table}", settings.version
@@ -227,7 +243,8 @@ def land_each(spark: SparkSession, settings: Settings) -> None:
 def land_all(spark: SparkSession, settings: Settings) -> None:
     """Append the kept pages of every landable run in one write (the same lines as landing each in turn)."""
     pages = landed_pages(spark, settings.tables_dir).select("body")
-    pages.write.mode("append").text(settings.landing_path)
+    _prepare(spark, settings)
+    landing.land_lines(spark, pages, settings.landing_table, settings.landing_root, replace=False)
 
 
 # Queries
@@ -319,7 +336,7 @@ def table_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _silver(spark, tables_dir, "overwrite")
     runs = landable_runs(spark, tables_dir)
     first = run_snapshots(spark, tables_dir).filter(F.col("run_id") == runs[0]).drop("run_id")
-    final = clean_listings(spark, s.landing_path).checkpoint(eager=True)
+    final = clean_listings(spark, landing_path(spark, s)).checkpoint(eager=True)
     tables.publish(spark, first, s.clean_name, sort_by=["country"])
     tables.publish(spark, final, s.clean_name, sort_by=["country"])
     tables.publish(spark, final.limit(0), s.clean_name, sort_by=["country"])
@@ -513,8 +530,6 @@ def resume_run(spark: SparkSession, settings: Settings, run_id: int) -> DataFram
     from kegstack.plans.ingest import ingest_resume, resume_gaps
 
     pages = ingest_resume(spark, settings.tables_dir, run_id).select("body")
-    staged_path = f"{settings.root}/_staging/resume-{run_id}-{uuid.uuid4().hex[:12]}"
-    pages.write.mode("errorifexists").text(staged_path)
-    staged = spark.read.text(staged_path).select(F.col("value").alias("body"))
-    staged.write.mode("overwrite" if settings.replace else "append").text(settings.landing_path)
+    _prepare(spark, settings)
+    landing.land_lines(spark, pages, settings.landing_table, settings.landing_root, settings.replace)
     return resume_gaps(spark, settings.tables_dir, run_id)

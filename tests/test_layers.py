@@ -128,3 +128,15 @@ def test_resume_lands_combined_pages(spark, sf001):
     landed = layers.read_landed_lines(spark, s)
     assert same_rows(rows(landed), rows(ingest_resume(spark, sf001, run_id).select("body")))
     assert gaps.join(ingest_resume(spark, sf001, run_id), ["run_id", "page"]).count() == 0
+
+
+def test_failed_replace_keeps_landed_lines(spark, sf001):
+    from kegstack.operators.ingest import IngestError
+
+    s = layers.new_settings(spark, sf001, "keep")
+    first = layers.landable_runs(spark, sf001)[0]
+    layers.land(spark, s, first, replace=False)
+    before = rows(layers.read_landed_lines(spark, s))
+    with pytest.raises(IngestError):
+        layers.land(spark, s, 424242, replace=True)
+    assert same_rows(rows(layers.read_landed_lines(spark, s)), before)
