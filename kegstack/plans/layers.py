@@ -223,10 +223,11 @@ def latest_run(spark: SparkSession, tables_dir: str) -> int:
     return runs[0]["run_id"]
 
 
-def landable_runs(spark: SparkSession, tables_dir: str) -> list[int]:
+def landable_runs(spark: SparkSession, tables_dir: str, kept: DataFrame | None = None) -> list[int]:
     """Runs the landing rules accept, oldest first (a short list: one entry per refresh run)."""
+    kept = landed_pages(spark, tables_dir) if kept is None else kept
     runs = (
-        landed_pages(spark, tables_dir).select("run_id").distinct()
+        kept.select("run_id").distinct()
         .join(run_times(spark, tables_dir), "run_id")
         .orderBy("run_at", "run_id")
         .collect()
@@ -235,9 +236,16 @@ def landable_runs(spark: SparkSession, tables_dir: str) -> list[int]:
 
 
 def land_each(spark: SparkSession, settings: Settings) -> None:
-    """Land every run, oldest first, one append per run, so runs accumulate."""
-    for run_id in landable_runs(spark, settings.tables_dir):
-        land(spark, settings, run_id, replace=False)
+    """Land every run, oldest first, one append per run, so runs accumulate.
+
+    The kept pages of all runs are computed once and checkpointed; each run's
+    append then reads only its own slice of that copy.
+    """
+    kept = landed_pages(spark, settings.tables_dir).select("run_id", "body").checkpoint(eager=True)
+    _prepare(spark, settings)
+    for run_id in landable_runs(spark, settings.tables_dir, kept):
+        pages = kept.filter(F.col("run_id") == F.lit(run_id)).select("body")
+        landing.land_lines(spark, pages, settings.landing_table, settings.landing_root, replace=False)
 
 
 def land_all(spark: SparkSession, settings: Settings) -> None:
