@@ -22,13 +22,21 @@ from pyspark.sql import functions as F
 
 from kegstack import __version__
 from kegstack.operators import clean as clean_ops
+from kegstack.operators import edits as edit_ops
 from kegstack.operators import reports as report_ops
-from kegstack.plans.ingest import landed_pages
-from kegstack.plans.listings import run_times, run_snapshots
-from kegstack.schema import CLEAN_RECORD
+from kegstack.plans.ingest import ingest_resume, landed_pages, resume_gaps
+from kegstack.plans.listings import (
+    landed_latest_per_id,
+    landed_records,
+    quarantine_reasons,
+    run_snapshots,
+    run_times,
+)
+from kegstack.schema import CLEAN_RECORD, VALUE_FIELDS
 from kegstack.session import fresh_dir, fresh_namespace
 from kegstack.sinks import landing, tables
 from kegstack.sources.pages import read_landed
+from kegstack.sources.tables import load
 
 LAYERS = ("landing", "cleaning", "reports")
 
@@ -414,8 +422,6 @@ def table_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the clean table where each id keeps its newest run's record, then read it back."""
-    from kegstack.plans.listings import landed_latest_per_id
-
     s = new_settings(spark, tables_dir, "latest")
     rows = landed_latest_per_id(spark, tables_dir)
     tables.ensure_namespace(spark, s.namespace, f"{s.root}/catalog")
@@ -432,8 +438,6 @@ def clean_with_quarantine(spark: SparkSession, settings: Settings) -> None:
     set-aside record can be traced to its reply; the clean table is then built by
     the cleaning layer from the landed files, unchanged by the quarantine.
     """
-    from kegstack.plans.listings import landed_records, quarantine_reasons
-
     trimmed = clean_ops.trim_strings(landed_records(spark, settings.tables_dir))
     flagged = quarantine_reasons(trimmed).filter(F.size("reasons") > 0)
     tables.ensure_namespace(spark, settings.namespace, f"{settings.root}/catalog")
@@ -459,14 +463,12 @@ def merge_history(spark: SparkSession, settings: Settings, run_id: int) -> None:
     values change nothing. Runs are merged in time order, and merging a run again
     adds nothing, because its changes already are the current versions.
     """
-    from kegstack.plans.listings import _VALUES, run_snapshots, run_times
-
     when = run_times(spark, settings.tables_dir).filter(F.col("run_id") == run_id)
     snap = (
         run_snapshots(spark, settings.tables_dir)
         .filter((F.col("run_id") == run_id) & F.col("id").isNotNull())
         .join(when, "run_id")
-        .select("id", F.col("run_at").alias("_at"), F.struct(*_VALUES).alias("_v"))
+        .select("id", F.col("run_at").alias("_at"), F.struct(*VALUE_FIELDS).alias("_v"))
     )
     name = f"{settings.namespace}.listing_history"
     schema = (
@@ -477,7 +479,7 @@ def merge_history(spark: SparkSession, settings: Settings, run_id: int) -> None:
     tables.ensure_namespace(spark, settings.namespace, f"{settings.root}/catalog")
     tables.ensure_table(spark, name, empty.schema, f"{settings.root}/history", settings.version)
     hist = spark.table(name)
-    cur = hist.filter("current").select("id", "version", "valid_from", F.struct(*_VALUES).alias("_cv"))
+    cur = hist.filter("current").select("id", "version", "valid_from", F.struct(*VALUE_FIELDS).alias("_cv"))
     j = snap.join(cur, "id", "left")
     changed = j.filter(
         F.col("_cv").isNull() | (~F.col("_v").eqNullSafe(F.col("_cv")) & (F.col("_at") > F.col("valid_from")))
@@ -488,7 +490,7 @@ def merge_history(spark: SparkSession, settings: Settings, run_id: int) -> None:
         F.col("_at").alias("valid_from"),
         F.lit(None).cast("timestamp").alias("valid_to"),
         F.lit(True).alias("current"),
-        *[F.col("_v").getField(c).alias(c) for c in _VALUES],
+        *[F.col("_v").getField(c).alias(c) for c in VALUE_FIELDS],
     )
     closing = changed.filter(F.col("version").isNotNull()).select("id", "version", F.col("_at").alias("_end"))
     kept = (
@@ -518,9 +520,6 @@ def apply_feed(spark: SparkSession, settings: Settings) -> None:
 
     Redelivered edits count once, so applying the same feed again changes nothing.
     """
-    from kegstack.operators import edits as edit_ops
-    from kegstack.sources.tables import load
-
     feed = edit_ops.normalize_edits(load(spark, settings.tables_dir, "listing_edits"))
     merged = edit_ops.apply_edits(tables.read_table(spark, settings.clean_name), edit_ops.latest_edits(feed))
     tables.publish(spark, merged.checkpoint(eager=True), settings.clean_name, sort_by=["country"])
@@ -535,8 +534,6 @@ def edits_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resume_run(spark: SparkSession, settings: Settings, run_id: int) -> DataFrame:
     """Land a stopped run from all its attempts (latest successful reply per page); return the gap report."""
-    from kegstack.plans.ingest import ingest_resume, resume_gaps
-
     pages = ingest_resume(spark, settings.tables_dir, run_id).select("body")
     _prepare(spark, settings)
     landing.land_lines(spark, pages, settings.landing_table, settings.landing_root, settings.replace)

@@ -14,15 +14,13 @@ from pyspark.sql import functions as F
 from kegstack.functions.geo import valid_point
 from kegstack.functions.text import normalize_name, phone_digits, trim_unicode, url_host
 from kegstack.operators import clean, geo, graph
+from kegstack.operators.classify import fit_type_model, predict_types
 from kegstack.operators import ingest as ingest_ops
 from kegstack.plans.ingest import landed_pages
-from kegstack.schema import COORDINATES, KNOWN_TYPES, LISTING_FIELDS
+from kegstack.schema import COORDINATES, KNOWN_TYPES, LISTING_FIELDS, VALUE_FIELDS
 from kegstack.sources.pages import is_corrupt_row, records_from_bodies
 from kegstack.sources.tables import load
 
-_VALUES = tuple(f for f in LISTING_FIELDS if f != "id")
-
-
 def landed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records of every landed line with the run and page they came from (not yet cleaned)."""
     return records_from_bodies(landed_pages(spark, tables_dir), keep=("run_id", "page"))
@@ -54,7 +52,7 @@ def landed_latest_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per id from all runs, taken from the newest run holding it, then the highest page."""
     rows = landed_clean(spark, tables_dir).join(run_times(spark, tables_dir), "run_id", "left")
     rows = rows.withColumn("_newest", -F.unix_micros("run_at")).withColumn("_page", -F.col("page"))
-    best = clean.dedup_by_key(rows.drop("run_at", "page"), ["id"], order_by=["_newest", "_page", *_VALUES])
+    best = clean.dedup_by_key(rows.drop("run_at", "page"), ["id"], order_by=["_newest", "_page", *VALUE_FIELDS])
     return best.select(
         "id", "run_id", "name", "brewery_type", "address_1", "city", "state_province", "postal_code",
         "country", "longitude", "latitude", "phone", "website_url",
@@ -81,11 +79,11 @@ def snapshot_diff(
     if run_a is None or run_b is None:
         run_a, run_b = _two_latest_runs(spark, tables_dir)
     snaps = run_snapshots(spark, tables_dir).filter(F.col("id").isNotNull())
-    a = snaps.filter(F.col("run_id") == run_a).select("id", *[F.col(c).alias(f"a_{c}") for c in _VALUES], F.lit(True).alias("_in_a"))
-    b = snaps.filter(F.col("run_id") == run_b).select("id", *[F.col(c).alias(f"b_{c}") for c in _VALUES], F.lit(True).alias("_in_b"))
+    a = snaps.filter(F.col("run_id") == run_a).select("id", *[F.col(c).alias(f"a_{c}") for c in VALUE_FIELDS], F.lit(True).alias("_in_a"))
+    b = snaps.filter(F.col("run_id") == run_b).select("id", *[F.col(c).alias(f"b_{c}") for c in VALUE_FIELDS], F.lit(True).alias("_in_b"))
     j = a.join(b, "id", "full_outer")
     diff = F.array_compact(
-        F.array(*[F.when(~F.col(f"a_{c}").eqNullSafe(F.col(f"b_{c}")), F.lit(c)) for c in _VALUES])
+        F.array(*[F.when(~F.col(f"a_{c}").eqNullSafe(F.col(f"b_{c}")), F.lit(c)) for c in VALUE_FIELDS])
     )
     change = (
         F.when(F.col("_in_a").isNull(), "added")
@@ -100,7 +98,7 @@ def listing_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type-2 history per listing: a version per span of runs with unchanged values."""
     snaps = run_snapshots(spark, tables_dir).filter(F.col("id").isNotNull()).join(run_times(spark, tables_dir), "run_id")
     by_time = Window.partitionBy("id").orderBy("run_at", "run_id")
-    values = F.struct(*_VALUES)
+    values = F.struct(*VALUE_FIELDS)
     marked = snaps.withColumn("_v", values).withColumn("_prev", F.lag("_v").over(by_time))
     marked = marked.withColumn("_start", F.col("_prev").isNull() | ~F.col("_v").eqNullSafe(F.col("_prev")))
     starts = marked.filter("_start").withColumn("version", F.row_number().over(by_time).cast("int"))
@@ -174,7 +172,7 @@ def key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = landed_clean(spark, tables_dir).filter(F.col("id").isNotNull())
     per = rows.groupBy("id").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.struct(*_VALUES)).alias("versions"),
+        F.count_distinct(F.struct(*VALUE_FIELDS)).alias("versions"),
         F.count_distinct("run_id").alias("runs"),
     )
     return per.filter(F.col("versions") >= 2)
@@ -365,8 +363,6 @@ def labelled(rows: DataFrame) -> DataFrame:
 
 def type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted brewery type for clean listings whose type is missing or unknown."""
-    from kegstack.operators.classify import fit_type_model, predict_types
-
     rows = labelled(silver_rows(spark, tables_dir)).checkpoint(eager=True)
     model = fit_type_model(rows.filter(F.col("label").isNotNull()))
     return predict_types(model, rows.filter(F.col("label").isNull()))

@@ -22,6 +22,9 @@ LISTING_FIELDS = (
     "street",
 )
 
+# Every field but the key: what a listing's version is made of.
+VALUE_FIELDS = tuple(f for f in LISTING_FIELDS if f != "id")
+
 # Columns that become doubles in the clean table.
 COORDINATES = ("longitude", "latitude")
 
