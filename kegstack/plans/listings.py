@@ -227,6 +227,11 @@ def nearest_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.nearest_neighbors(_pair_points(spark, tables_dir))
 
 
+def _exact_mean(col: str):
+    """Mean summed as a decimal: exact for coordinates, so the result does not depend on row order."""
+    return F.avg(F.col(col).cast("decimal(38,18)")).cast("double")
+
+
 def city_centroid_impute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing coordinates filled with the mean position of the same city's listings."""
     rows = silver_rows(spark, tables_dir)
@@ -236,7 +241,7 @@ def city_centroid_impute(spark: SparkSession, tables_dir: str) -> DataFrame:
         .filter(~((F.col("latitude") == 0) & (F.col("longitude") == 0)))
         .filter(F.col("country").isNotNull() & F.col("state_province").isNotNull() & F.col("city").isNotNull())
         .groupBy(*place)
-        .agg(F.avg("latitude").alias("_lat"), F.avg("longitude").alias("_lon"))
+        .agg(_exact_mean("latitude").alias("_lat"), _exact_mean("longitude").alias("_lon"))
     )
     missing = F.col("latitude").isNull() | F.col("longitude").isNull()
     j = rows.join(donors, place, "left")
