@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kegstack.session import work_root
+
 _CUT_EVERY = 4
 
 
@@ -36,6 +38,7 @@ def upstream_closure(edges: DataFrame) -> DataFrame:
     Breadth-first expansion: each round extends the newest paths by one edge and
     keeps only pairs not reached before, so every pair is found at its shortest length.
     """
+    work_root(edges.sparkSession)
     edges = edges.select("source", "target").distinct().checkpoint(eager=True)
     step_edges = edges.select(F.col("source").alias("up"), F.col("target").alias("via"))
     known = edges.select(F.col("target").alias("dataset"), F.col("source").alias("upstream"), F.lit(1).alias("hops"))
@@ -64,6 +67,7 @@ def connected_components(links: DataFrame, node: str = "node", key: str = "key")
     keys and nodes until no label changes; a hot key is reduced map-side, so no
     task ever gathers all nodes of a key. Returns ``(node, component)``.
     """
+    work_root(links.sparkSession)
     pairs = links.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct().checkpoint(eager=True)
     labels = pairs.select("n").distinct().withColumn("c", F.col("n"))
     step = 0

@@ -18,6 +18,7 @@ from kegstack.operators.classify import fit_type_model, predict_types
 from kegstack.operators import ingest as ingest_ops
 from kegstack.plans.ingest import landed_pages
 from kegstack.schema import COORDINATES, KNOWN_TYPES, LISTING_FIELDS, VALUE_FIELDS
+from kegstack.session import work_root
 from kegstack.sources.pages import is_corrupt_row, records_from_bodies
 from kegstack.sources.tables import load
 
@@ -368,6 +369,7 @@ def labelled(rows: DataFrame) -> DataFrame:
 
 def type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted brewery type for clean listings whose type is missing or unknown."""
+    work_root(spark)
     rows = labelled(silver_rows(spark, tables_dir)).checkpoint(eager=True)
     model = fit_type_model(rows.filter(F.col("label").isNotNull()))
     return predict_types(model, rows.filter(F.col("label").isNull()))

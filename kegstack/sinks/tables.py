@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kegstack import __version__
+from kegstack.session import work_root
 
 FORMAT_VERSION = "2"
 VERSION_PROPERTY = "pipeline.version"
@@ -118,6 +119,7 @@ def publish(
 
 
 def _overwrite_partitions(spark: SparkSession, out: DataFrame, name: str, parts: list[str]) -> bool:
+    work_root(spark)
     staged = out.checkpoint(eager=True)
     if staged.limit(1).count() == 0:
         return False
