@@ -1,0 +1,37 @@
+"""Distributed union-find: connected components of a graph given as links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kegstack.session import work_root
+
+
+def components(links: DataFrame) -> DataFrame:
+    """``(item, root)`` for every item that occurs in a link ``(a, b)``; the root is its component's least item.
+
+    Alternates two steps until nothing changes: every item passes its least neighbour on to its
+    greater neighbours, then to its smaller ones. Long chains shrink to stars in a number of rounds that grows
+    with the logarithm of their length, and no step gathers an item's neighbours in one place. Each round is checkpointed.
+    """
+    work_root(links.sparkSession)
+
+    def tidy(edges: DataFrame) -> DataFrame:
+        return edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct()
+
+    edges = tidy(links).checkpoint()
+    state = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+        edges = tidy(both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")))
+        least = edges.groupBy("a").agg(F.min("b").alias("m"))
+        down = edges.join(least, "a")
+        edges = tidy(down.select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(down.select("a", F.col("m").alias("b")))).checkpoint()
+        now = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+        if now == state:
+            break
+        state = now
+    roots = edges.select(F.col("b").alias("item")).distinct()
+    return edges.select(F.col("a").alias("item"), F.col("b").alias("root")).unionByName(roots.select("item", F.col("item").alias("root")))

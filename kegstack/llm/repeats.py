@@ -19,7 +19,7 @@ large part of the documents share sends few rows to its task.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kegstack.llm import text as T
+from kegstack.llm.shared import PAIRS, by_item, pack_pairs, parts, shared_keys
 from kegstack.llm.suffixes import equal_prefix_groups, suffix_order, words_at
 
 _ANCHOR = 16
@@ -34,7 +35,6 @@ _ANCHOR = 16
 SORT_BYTES = 1 << 20
 _CHUNK = 1 << 15
 
-_SHARED = "doc_id long, anchors binary"
 _MARKS = "doc_id long, spans binary"
 
 
@@ -78,75 +78,17 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.
     return least[first], row, first, last
 
 
-def _parts(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Row numbers by bucket of their key."""
-    bucket = (keys >> np.uint64(20)) % np.uint64(buckets)
-    order = np.argsort(bucket.astype(np.int32), kind="stable")
-    found, starts = np.unique(bucket[order], return_index=True)
-    yield from zip(found.tolist(), np.split(order, starts[1:]))
-
-
-def _send_anchors(length: int, buckets: int):
+def _send_anchors(length: int, buckets: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in T.blocks(batches, "text"):
             data, offsets = T.text_bytes(block.column("text"))
-            ids = block.column("doc_id").to_numpy()
             keys, row, _, _ = anchor_runs(data, offsets, length)
-            if not len(keys):
-                continue
-            docs = ids[row]
-            order = np.argsort(keys)
-            first = np.flatnonzero(np.concatenate([[True], keys[order][1:] != keys[order][:-1]]))
-            counts = np.diff(np.append(first, len(order)))
-            lo, hi = np.minimum.reduceat(docs[order], first), np.maximum.reduceat(docs[order], first)
-            known = np.zeros(len(keys), dtype=bool)  # shared within this block, and not its least or greatest document
-            many = np.repeat(counts > 2, counts)
-            known[order[many]] = (docs[order[many]] != np.repeat(lo, counts)[many]) & (docs[order[many]] != np.repeat(hi, counts)[many])
-            out = []
-            for flag, at in ((False, np.flatnonzero(~known)), (True, np.flatnonzero(known))):
-                spread = keys[at] if not flag else T.mix(docs[at].view(np.uint64))
-                out += [(b, flag, keys[at[p]].tobytes(), docs[at[p]].tobytes()) for b, p in _parts(spread, buckets)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), pa.bool_(), pa.binary(), pa.binary()))], ["bucket", "known", "keys", "docs"]
-            )
+            if len(keys):
+                yield pack_pairs(keys, block.column("doc_id").to_numpy()[row], buckets)
 
     return send
 
 
-def _by_document(docs: np.ndarray, values: np.ndarray, names: list[str]) -> Iterator[pa.RecordBatch]:
-    """One row per document with its values packed."""
-    if not len(docs):
-        return
-    order = np.argsort(docs, kind="stable")
-    docs, values = docs[order], np.ascontiguousarray(values[order])
-    first = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]]))
-    width = values.dtype.itemsize * (values.size // len(values))
-    offsets = np.append(first, len(docs)) * width
-    packed = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(first), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(values)])
-    yield pa.RecordBatch.from_arrays([pa.array(docs[first]), packed.cast(pa.binary())], names)
-
-
-def _keep_shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    keys, docs = [], []
-    for batch in batches:
-        for known, k, d in zip(*(batch.column(c).to_pylist() for c in ("known", "keys", "docs"))):
-            k, d = np.frombuffer(k, dtype=np.uint64), np.frombuffer(d, dtype=np.int64)
-            if known:
-                yield from _by_document(d, k, ["doc_id", "anchors"])
-            else:
-                keys.append(k)
-                docs.append(d)
-    if not keys:
-        return
-    keys, docs = np.concatenate(keys), np.concatenate(docs)
-    order = np.argsort(keys)
-    keys, docs = keys[order], docs[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    shared = np.minimum.reduceat(docs, first) < np.maximum.reduceat(docs, first)
-    at = np.repeat(shared, np.diff(np.append(first, len(keys))))
-    yield from _by_document(docs[at], keys[at], ["doc_id", "anchors"])
-
-
 def _packed_lists(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
     """Values of lists of packed binaries, and how many each row has."""
     rows = column.offsets.to_numpy()
@@ -157,7 +99,7 @@ def _packed_lists(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]
     return np.frombuffer(data[ends[0] : ends[-1]].tobytes(), dtype=kind), np.diff(ends) // size
 
 
-def _send_segments(length: int, buckets: int):
+def _send_segments(length: int, buckets: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in T.blocks(batches, "text"):
             data, offsets = T.text_bytes(block.column("text"))
@@ -179,13 +121,13 @@ def _send_segments(length: int, buckets: int):
             known = np.zeros(len(keys), dtype=bool)
             known[order] = docs[order] > least
             out = []
-            for b, p in _parts(keys, buckets):
+            for b, p in parts(keys, buckets):
                 p = p[~known[p]]
                 if len(p):
                     text = data[T.ranges(first[p], sizes[p])]
                     out.append((b, text.tobytes(), sizes[p].astype(np.int32).tobytes(), docs[p].tobytes(), begins[p].tobytes()))
             p = np.flatnonzero(known)
-            for b, q in _parts(T.mix(docs[p].view(np.uint64)), buckets):
+            for b, q in parts(T.mix(docs[p].view(np.uint64)), buckets):
                 q = p[q]
                 out.append((b, None, sizes[q].astype(np.int32).tobytes(), docs[q].tobytes(), begins[q].tobytes()))
             if out:
@@ -231,7 +173,7 @@ def repeated_ranges(text: np.ndarray, sizes: np.ndarray, docs: np.ndarray, begin
     return docs[segment], np.stack([s + shift, e - 1 + shift + length], axis=1)
 
 
-def _find_repeats(length: int):
+def _find_repeats(length: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
         bucket, size = None, 0
@@ -240,14 +182,14 @@ def _find_repeats(length: int):
             text = np.frombuffer(b"".join(r[0] for r in held), dtype=np.uint8)
             sizes = np.frombuffer(b"".join(r[1] for r in held), dtype=np.int32).astype(np.int64)
             docs, begins = (np.frombuffer(b"".join(r[i] for r in held), dtype=np.int64) for i in (2, 3))
-            yield from _by_document(*repeated_ranges(text, sizes, docs, begins, length), ["doc_id", "spans"])
+            yield from by_item(*repeated_ranges(text, sizes, docs, begins, length), ["doc_id", "spans"])
 
         for batch in batches:
             for b, *row in zip(*(batch.column(c).to_pylist() for c in ("bucket", "text", "sizes", "docs", "begins"))):
                 if row[0] is None:
                     s = np.frombuffer(row[1], dtype=np.int32).astype(np.int64)
                     d, begin = np.frombuffer(row[2], dtype=np.int64), np.frombuffer(row[3], dtype=np.int64)
-                    yield from _by_document(d, np.stack([begin, begin + s], axis=1), ["doc_id", "spans"])
+                    yield from by_item(d, np.stack([begin, begin + s], axis=1), ["doc_id", "spans"])
                     continue
                 if b != bucket and size > SORT_BYTES:
                     yield from flush()
@@ -287,14 +229,13 @@ def _digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _repeat_spans(docs: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     """``(doc_id, spans)``: packed byte ranges to remove from each document that has any."""
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    anchors = docs.select("doc_id", "text").mapInArrow(_send_anchors(length, parts), "bucket int, known boolean, keys binary, docs binary")
-    shared = anchors.repartition(parts, "bucket").mapInArrow(_keep_shared, _SHARED)
-    shared = shared.groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors"))
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shared = shared_keys(docs.select("doc_id", "text").mapInArrow(_send_anchors(length, buckets), PAIRS), packed=True)
+    shared = shared.groupBy(F.col("item").alias("doc_id")).agg(F.collect_list("keys").alias("anchors"))
     segments = texts.join(shared, "doc_id").mapInArrow(
-        _send_segments(length, parts * 16), "bucket int, text binary, sizes binary, docs binary, begins binary"
+        _send_segments(length, buckets * 16), "bucket int, text binary, sizes binary, docs binary, begins binary"
     )
-    found = segments.repartition(parts, "bucket").sortWithinPartitions("bucket").mapInArrow(_find_repeats(length), _MARKS)
+    found = segments.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_find_repeats(length), _MARKS)
     return found.groupBy("doc_id").agg(F.collect_list("spans").alias("spans"))
 
 
