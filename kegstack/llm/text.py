@@ -119,7 +119,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         part = data[at : at + _CHUNK].astype(np.uint64)
         part += np.uint64(1)
         part *= powers[at : at + _CHUNK]
-        part[0] += total[at]
+        part[:1] += total[at : at + 1]
         np.cumsum(part, out=total[at + 1 : at + 1 + len(part)])
     h = total[ends] - total[starts]
     h *= _table("inverse", _P_INVERSE, len(data) + 1)[starts]
