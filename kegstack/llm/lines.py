@@ -21,7 +21,7 @@ from kegstack.llm.similar import similar_groups
 #: Shorter lines, in bytes, say too little to be a repetition and always stay.
 SHORTEST = 30
 SHINGLE = 10
-BANDS, PER_BAND = 8, 3
+BANDS, PER_BAND = 10, 4
 _CHUNK = 1 << 16
 
 
@@ -110,7 +110,7 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select("doc_id", "text")
     shared = shared_keys(texts.mapInArrow(_send_bands(buckets), PAIRS)).distinct().checkpoint()
-    lines = texts.mapInArrow(_list_lines, "doc_id long, number long, line long")
+    lines = texts.mapInArrow(_list_lines, "doc_id long, number long, line long").checkpoint()
     place = F.struct("doc_id", "number")
     distinct = lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n")).checkpoint()
     # The texts of candidate lines come from the first document that holds them.

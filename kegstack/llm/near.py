@@ -95,7 +95,6 @@ def weighted_samples(keys: np.ndarray, rows: np.ndarray, weights: np.ndarray, n:
     first = np.searchsorted(rows, np.arange(n + 1))
     out = np.zeros((BANDS * PER_BAND, n), dtype=np.uint64)
     at = 0
-    mask = np.uint64(0xFFFF)
     while at < n:
         to = max(int(np.searchsorted(first, first[at] + _CHUNK, side="right")) - 1, at + 1)
         s, e = first[at], first[to]
@@ -104,10 +103,10 @@ def weighted_samples(keys: np.ndarray, rows: np.ndarray, weights: np.ndarray, n:
         for k in range(BANDS * PER_BAND if e > s else 0):
             h = (keys[s:e] ^ seeds[k]) * np.uint64(0x9E3779B97F4A7C15)
             h ^= h >> np.uint64(32)
-            r = r_table[h & mask]
-            beta = b_table[h >> np.uint64(16) & mask]
+            draws = h.view(np.uint16).reshape(-1, 4)
+            r, beta, a = r_table[draws[:, 0]], b_table[draws[:, 1]], c_table[draws[:, 3]]
             t = np.floor(log[s:e] / r + beta)
-            a = c_table[(h * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(48)] - r * (t - beta + 1)
+            a -= r * (t - beta + 1)
             hit = np.flatnonzero(a == np.repeat(np.minimum.reduceat(a, starts), counts))[::-1]
             owner = np.searchsorted(starts, hit, side="right") - 1
             out[k, at + has[owner]] = T.mix(keys[s:e][hit] + t[hit].astype(np.int64).view(np.uint64))

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from kegstack.llm import text as T
 from kegstack.llm.components import components
@@ -17,7 +18,7 @@ from kegstack.session import work_root
 #: Turns the texts of a block into ``(shingle hashes, row of each)``.
 Shingler = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 #: Leaders per group after the first round.
-LEADERS = 8
+LEADERS = 64
 
 
 def jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], n: int, weigh: Callable[[np.ndarray], np.ndarray] | None) -> np.ndarray:
@@ -53,24 +54,23 @@ def similar_groups(members: DataFrame, texts: DataFrame, shingle: Shingler, thre
     """``(item, root)``: items joined by chains of texts at least ``threshold`` similar.
 
     ``members`` are ``(key, item)`` rows of items that share a band, ``texts`` their ``(item, text)``. Instead of all pairs
-    of a band, every item is compared with the band's leader. Items that are not similar to it are
-    compared with further leaders, round by round, until each is similar to one or has led.
+    of a band, every item is compared with the band's leader, its least item. Items that are not similar to
+    it are compared with up to ``LEADERS`` further ones, round by round, until each is similar to one or has led.
     """
     work_root(members.sparkSession)
     rest, found, count = members, [], 1
     while True:
-        seeds = [F.min("item")] if count == 1 else [F.min_by("item", F.xxhash64(F.lit(s), "item")) for s in range(count)]
-        leaders = rest.groupBy("key").agg(F.array_distinct(F.array(*seeds)).alias("a"), F.min("item").alias("lo"), F.max("item").alias("hi"))
-        leaders = leaders.filter("lo < hi").select("key", "a")
-        led = rest.join(leaders, "key").filter(~F.array_contains("a", F.col("item")))
-        led = led.select("key", F.explode("a").alias("a"), F.col("item").alias("b")).checkpoint()
+        rank = F.row_number().over(Window.partitionBy("key").orderBy("item"))
+        leaders = rest.withColumn("rank", rank).filter(F.col("rank") <= count).select("key", F.col("item").alias("a"))
+        led = rest.withColumnRenamed("item", "b").join(leaders, "key").filter("a < b").select("key", "a", "b").checkpoint()
         pairs = led.select("a", "b").distinct()
         pairs = pairs.join(texts.select(F.col("item").alias("b"), F.col("text").alias("text_b")), "b")
         pairs = pairs.join(texts.select(F.col("item").alias("a"), F.col("text").alias("text_a")), "a")
         alike = pairs.select("a", "b", "text_a", "text_b").mapInArrow(_verify(shingle, weigh, threshold), "a long, b long").checkpoint()
         found.append(alike)
         linked = led.join(alike, ["a", "b"]).select("key", F.col("b").alias("item")).distinct()
-        rest = led.select("key", F.col("b").alias("item")).distinct().join(linked, ["key", "item"], "left_anti").checkpoint()
+        behind = rest.join(leaders.groupBy("key").agg(F.max("a").alias("a")), "key").filter("item > a").select("key", "item")
+        rest = behind.join(linked, ["key", "item"], "left_anti").checkpoint()
         count = LEADERS
         if rest.groupBy("key").agg(F.min("item").alias("lo"), F.max("item").alias("hi")).filter("lo < hi").isEmpty():
             return components(reduce(DataFrame.unionByName, found))
