@@ -18,7 +18,7 @@ from kegstack.session import work_root
 #: Turns the texts of a block into ``(shingle hashes, row of each)``.
 Shingler = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 #: Leaders per group after the first round.
-LEADERS = 64
+LEADERS = 8
 
 
 def jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], n: int, weigh: Callable[[np.ndarray], np.ndarray] | None) -> np.ndarray:
