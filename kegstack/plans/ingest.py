@@ -108,7 +108,10 @@ def corrupt_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = texts.select(
         "*",
         F.from_json("_t", "array<struct<id:string>>").alias("_p"),
-        F.try_parse_json("_t").isNull().alias("_invalid"),
+        # As one field's value any JSON text is accepted, of any size and with repeated keys.
+        F.from_json(F.concat(F.lit('{"v":'), "_t", F.lit("}")), "v string, _corrupt_record string")["_corrupt_record"]
+        .isNotNull()
+        .alias("_invalid"),
     )
     blank = F.col("_t").isNull() | F.regexp_like(F.col("_t"), F.lit(r"^\s*$"))
     objects = F.col("_p").isNotNull() & F.forall("_p", lambda x: x.isNotNull())

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import dataclasses
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -175,7 +176,9 @@ def _done(spark: SparkSession, settings: Settings, run_id: int, layer: str) -> b
     path = settings.marker(run_id, layer)
     try:
         return spark.read.json(path).limit(1).count() > 0
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 
@@ -443,7 +446,7 @@ def clean_with_quarantine(spark: SparkSession, settings: Settings) -> None:
     tables.ensure_namespace(spark, settings.namespace, f"{settings.root}/catalog")
     name = f"{settings.namespace}.quarantine"
     tables.ensure_table(spark, name, flagged.schema, f"{settings.root}/quarantine", settings.version)
-    tables.publish(spark, flagged, name)
+    tables.publish(spark, flagged, name, allow_empty=True)
     clean(spark, settings)
 
 
@@ -522,7 +525,7 @@ def apply_feed(spark: SparkSession, settings: Settings) -> None:
     """
     feed = edit_ops.normalize_edits(load(spark, settings.tables_dir, "listing_edits"))
     merged = edit_ops.apply_edits(tables.read_table(spark, settings.clean_name), edit_ops.latest_edits(feed))
-    tables.publish(spark, merged.checkpoint(eager=True), settings.clean_name, sort_by=["country"])
+    tables.publish(spark, merged, settings.clean_name, sort_by=["country"], allow_empty=True)
 
 
 def edits_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

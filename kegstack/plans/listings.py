@@ -258,9 +258,8 @@ def city_centroid_impute(spark: SparkSession, tables_dir: str) -> DataFrame:
 def coordinate_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings whose coordinates are missing, impossible, swapped or outside their state's box."""
     rows = silver_rows(spark, tables_dir)
-    # One row per state or province: a small lookup table, safe to broadcast.
     bounds = load(spark, tables_dir, "area_bounds").dropDuplicates(["country", "state_province"])
-    j = rows.join(F.broadcast(bounds), ["country", "state_province"], "left")
+    j = rows.join(bounds, ["country", "state_province"], "left")
     lat, lon = F.col("latitude"), F.col("longitude")
 
     def inside(y, x):

@@ -1,9 +1,7 @@
 """Where jobs keep the files they write.
 
-Jobs never pick a machine-local folder on a cluster. They write under the shared
-folder the session names in ``spark.checkpoint.dir``; only a local-mode session
-without that setting gets a fresh temporary folder, which is then also used as
-its checkpoint folder.
+Jobs write under the folder the session names in ``spark.checkpoint.dir``. Without that
+setting they use a folder inside the session's warehouse, which all executors share as well.
 """
 
 from __future__ import annotations
@@ -15,20 +13,12 @@ from pyspark.sql import SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """Return the shared work folder of this session, creating one only in local mode."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared work folder of this session, also set as its checkpoint folder."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        sc = spark.sparkContext
-        root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs need a shared folder to write to"
-        )
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kegstack-"))
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work")
+        root = spark.sparkContext.getCheckpointDir()
+    return root.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:

@@ -91,13 +91,15 @@ def publish(
     name: str,
     sort_by: Iterable[str] = (),
     distribute: bool = True,
+    allow_empty: bool = False,
 ) -> bool:
     """Replace the table's rows with ``df``; returns False when ``df`` was empty and nothing changed.
 
     Rows are ordered by ``sort_by`` inside each written file (no global sort). A
     partitioned table's rows are first distributed by its partition columns, so
     each partition value is written by one task as one file; without partition
-    columns the rows are written where they are, with no extra shuffle.
+    columns the rows are written where they are, with no extra shuffle. With ``allow_empty`` an
+    empty result empties an unpartitioned table, as merges need when the last row goes.
     """
     parts = partition_columns(spark, name)
     cols = [c.name for c in spark.catalog.listColumns(name)]
@@ -111,7 +113,7 @@ def publish(
         return _overwrite_partitions(spark, out, name, parts)
     target = f"{table_root(spark, name)}/v-{uuid.uuid4().hex[:12]}"
     out.write.mode("errorifexists").parquet(target)
-    if spark.read.parquet(target).limit(1).count() == 0:
+    if not allow_empty and spark.read.parquet(target).limit(1).count() == 0:
         return False
     spark.sql(f"ALTER TABLE {quote(name)} SET LOCATION '{target}'")
     spark.catalog.refreshTable(name)

@@ -55,11 +55,14 @@ EVENT_SCHEMA = T.StructType(
 )
 
 
+_ANY_EVENT = "Event string, _corrupt_record string"
+
+
 def parse_events(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ("log_name", "line_no")) -> DataFrame:
     """Parse each line; ``valid`` is false for lines that are not JSON (a crashed log's last line)."""
     return lines.select(
         *keep,
-        F.try_parse_json(F.col(line)).isNotNull().alias("valid"),
+        (F.col(line).isNotNull() & F.from_json(line, _ANY_EVENT)["_corrupt_record"].isNull()).alias("valid"),
         F.from_json(F.col(line), EVENT_SCHEMA).alias("e"),
     )
 

@@ -71,6 +71,7 @@ class PagedReader(DataSourceReader):
         return [
             _WorkerPartition(int(run_id), w, int(pages))
             for run_id, pages in self.plan
+            if pages is not None
             for w in range(min(self.workers, max(int(pages), 0)))
         ]
 

@@ -33,10 +33,10 @@ def is_blank(body: Column) -> Column:
 
 
 def record_array(text: Column, parsed: Column) -> Column:
-    """The records a one-line body holds; bad JSON gives one NULL element, blank gives none."""
+    """The records a one-line body holds; bad JSON or an element that is no object gives one NULL element, blank gives none."""
     none = F.array_compact(F.array(F.lit(None).cast(RAW_RECORD)))
     corrupt = F.array(F.lit(None).cast(RAW_RECORD))
-    return F.when(is_blank(text), none).when(parsed.isNull(), corrupt).otherwise(parsed)
+    return F.when(is_blank(text), none).when(parsed.isNull() | F.exists(parsed, lambda r: r.isNull()), corrupt).otherwise(parsed)
 
 
 def records_from_bodies(df: DataFrame, body: str = "body", keep: tuple[str, ...] = ()) -> DataFrame:
