@@ -68,18 +68,21 @@ def _machine(x: np.ndarray, positive: np.ndarray, steps: int = 300, penalty: flo
     y = np.where(positive, 1.0, -1.0).astype(np.float32)
     share = np.where(positive, 0.5 / max(positive.sum(), 1), 0.5 / max((~positive).sum(), 1)).astype(np.float32)
     x = np.concatenate([x, np.full((len(x), 1), 0.1, dtype=np.float32)], axis=1)
-    v = np.ones(x.shape[1], dtype=np.float32)
+    # The weights are a sum of the rows, so the descent runs on the rows' shares, far fewer than features.
+    inner = x @ x.T
+    v, top = np.ones(len(x), dtype=np.float32), 1.0
     for _ in range(20):  # the steepest curvature sets the step size
-        v = x.T @ (share * (x @ v))
-        top = float(np.linalg.norm(v))
-        v /= max(top, 1e-12)
+        v = inner @ (share * v)
+        top = max(float(np.linalg.norm(v)), 1e-12)
+        v /= top
     rate = 1 / (2.2 * top + penalty)
-    w, ahead = np.zeros_like(v), np.zeros_like(v)
+    parts, ahead = np.zeros_like(v), np.zeros_like(v)
     for k in range(steps):
-        slack = np.maximum(1 - y * (x @ ahead), 0)
-        new = ahead - rate * (penalty * ahead - 2 * x.T @ (share * y * slack))
-        ahead = new + k / (k + 3) * (new - w)
-        w = new
+        slack = np.maximum(1 - y * (inner @ ahead), 0)
+        new = ahead - rate * (penalty * ahead - 2 * share * y * slack)
+        ahead = new + k / (k + 3) * (new - parts)
+        parts = new
+    w = x.T @ parts
     return w[:-1], float(w[-1] * 0.1)
 
 

@@ -250,7 +250,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, keep_text: bool = True) ->
     """
     if length < _ANCHOR + 8:
         raise ValueError(f"length must be at least {_ANCHOR + 8}")
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    # Both joins below read the same shuffled texts; the filter keeps their plans alike.
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).filter(F.col("doc_id").isNotNull())
     spans = _repeat_spans(texts, texts, length)
     out = "doc_id long, n_bytes long, n_removed long, n_spans long, "
     joined = texts.join(spans, "doc_id", "left")
