@@ -244,3 +244,18 @@ def resume_gaps(spark: SparkSession, tables_dir: str, run_id: int | None = None)
     ok = _fetch(spark, tables_dir, run_id).filter(ops.is_ok("status")).select("run_id", "page")
     return plan.join(ok, ["run_id", "page"], "left_anti")
 
+
+def landed_run_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, records, bytes and distinct ids that each run lands, to spot shrinking or inflated runs."""
+    pages = landed_pages(spark, tables_dir).select("run_id", F.coalesce("body", F.lit("")).alias("text"))
+    items = record_array(F.col("text"), F.from_json("text", T.ArrayType(RAW_RECORD)))
+    good = pages.select("run_id", "text", F.filter(items, lambda r: r.isNotNull()).alias("records"))
+    sizes = good.groupBy("run_id").agg(
+        F.count("*").alias("lines"), F.sum(F.size("records")).alias("records"), F.sum(F.octet_length("text")).alias("bytes")
+    )
+    ids = good.select("run_id", F.explode("records.id").alias("id")).groupBy("run_id").agg(
+        F.count_distinct(trim_spaces("id")).alias("distinct_ids")
+    )
+    runs = load(spark, tables_dir, "meta_replies").select("run_id").distinct()
+    joined = runs.join(sizes, "run_id", "left").join(ids, "run_id", "left")
+    return joined.select("run_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("lines", "records", "bytes", "distinct_ids")])
