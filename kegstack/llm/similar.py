@@ -40,14 +40,15 @@ def jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray],
     return common / np.maximum(np.bincount(rows[first], weight * np.maximum(left, right), minlength=n), 1e-300)
 
 
-def _verify(shingle: Shingler, weigh: Callable[[np.ndarray], np.ndarray] | None, threshold: float) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare(shingle: Shingler, weigh: Callable[[np.ndarray], np.ndarray] | None, least: float) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in T.blocks(T.blocks(batches, "text_a", 1 << 20), "text_b", 1 << 20):
             sides = [shingle(*T.text_bytes(block.column(c))) for c in ("text_a", "text_b")]
-            alike = pa.array(jaccard(*sides, block.num_rows, weigh) >= threshold)
-            yield pa.RecordBatch.from_arrays([block.column("a"), block.column("b")], ["a", "b"]).filter(alike)
+            score = jaccard(*sides, block.num_rows, weigh)
+            found = pa.RecordBatch.from_arrays([block.column("a"), block.column("b"), pa.array(score)], ["a", "b", "score"])
+            yield found.filter(pa.array(score >= least))
 
-    return verify
+    return compare
 
 
 def similar_groups(members: DataFrame, texts: DataFrame, shingle: Shingler, threshold: float, weigh: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
@@ -56,21 +57,40 @@ def similar_groups(members: DataFrame, texts: DataFrame, shingle: Shingler, thre
     ``members`` are ``(key, item)`` rows of items that share a band, ``texts`` their ``(item, text)``. Instead of all pairs
     of a band, every item is compared with the band's leader, its least item. Items that are not similar to
     it are compared with up to ``LEADERS`` further ones, round by round, until each is similar to one or has led.
+
+    No similar pair of a band is lost by that. One minus the similarity is a distance, so a text similar to a follower of a
+    leader is at most twice the allowed distance from the leader. Texts that far from a leader, and not yet in its group,
+    are compared with its followers as well.
     """
     work_root(members.sparkSession)
+    reach = 1 - threshold
+
+    def scores(pairs: DataFrame, least: float) -> DataFrame:
+        pairs = pairs.join(texts.select(F.col("item").alias("b"), F.col("text").alias("text_b")), "b")
+        pairs = pairs.join(texts.select(F.col("item").alias("a"), F.col("text").alias("text_a")), "a")
+        return pairs.select("a", "b", "text_a", "text_b").mapInArrow(_compare(shingle, weigh, least), "a long, b long, score double").checkpoint()
+
     rest, found, count = members, [], 1
     while True:
         rank = F.row_number().over(Window.partitionBy("key").orderBy("item"))
         leaders = rest.withColumn("rank", rank).filter(F.col("rank") <= count).select("key", F.col("item").alias("a"))
         led = rest.withColumnRenamed("item", "b").join(leaders, "key").filter("a < b").select("key", "a", "b").checkpoint()
-        pairs = led.select("a", "b").distinct()
-        pairs = pairs.join(texts.select(F.col("item").alias("b"), F.col("text").alias("text_b")), "b")
-        pairs = pairs.join(texts.select(F.col("item").alias("a"), F.col("text").alias("text_a")), "a")
-        alike = pairs.select("a", "b", "text_a", "text_b").mapInArrow(_verify(shingle, weigh, threshold), "a long, b long").checkpoint()
-        found.append(alike)
-        linked = led.join(alike, ["a", "b"]).select("key", F.col("b").alias("item")).distinct()
+        near = scores(led.select("a", "b").distinct(), 1 - 2 * reach - 1e-9)
+        found.append(near)
+        linked = led.join(near.filter(F.col("score") >= threshold), ["a", "b"]).select("key", F.col("b").alias("item")).distinct()
         behind = rest.join(leaders.groupBy("key").agg(F.max("a").alias("a")), "key").filter("item > a").select("key", "item")
         rest = behind.join(linked, ["key", "item"], "left_anti").checkpoint()
         count = LEADERS
         if rest.groupBy("key").agg(F.min("item").alias("lo"), F.max("item").alias("hi")).filter("lo < hi").isEmpty():
-            return components(reduce(DataFrame.unionByName, found))
+            break
+    near = reduce(DataFrame.unionByName, found)
+    links = near.filter(F.col("score") >= threshold)
+    groups = components(links.select("a", "b")).checkpoint()
+    for side in ("a", "b"):
+        near = near.join(groups.select(F.col("item").alias(side), F.col("root").alias(f"root_{side}")), side, "left")
+    apart = near.filter((F.col("score") < threshold) & F.col("root_a").isNotNull() & ~F.col("root_a").eqNullSafe(F.col("root_b")))
+    apart = apart.select(F.col("a").alias("leader"), "b", F.col("score").alias("far"))
+    followers = links.select(F.col("a").alias("leader"), F.col("b").alias("a"), "score")
+    close = (apart.leader == followers.leader) & (followers.score <= apart.far + reach + 1e-9)
+    late = scores(apart.join(followers, close).select("a", "b").distinct(), threshold)
+    return groups if late.isEmpty() else components(links.select("a", "b").unionByName(late.select("a", "b")))
