@@ -48,23 +48,30 @@ def ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.audit(reqs)
 
 
-def _latest_requests(fetch: DataFrame, cols: tuple[str, ...]) -> DataFrame:
-    latest = ops.highest_attempts(fetch)
-    return ops.requests(fetch.select(*cols).join(latest, ["run_id", "attempt"], "left_semi"))
+_REQUEST = (*ops.REQUEST_KEY, "worker", "status")
+
+
+def _with_bodies(fetch: DataFrame, kept: DataFrame) -> DataFrame:
+    """The kept requests with their bodies.
+
+    Which pages to keep is decided on narrow rows, so bodies are shuffled once at most, by a key of
+    one page, and those of dropped pages not at all.
+    """
+    bodies = fetch.filter(ops.is_ok("status")).select(*ops.REQUEST_KEY, "body")
+    return ops.requests(bodies.join(kept.select(*ops.REQUEST_KEY, "worker"), list(ops.REQUEST_KEY)))
 
 
 def ingest_gate(
     spark: SparkSession, tables_dir: str, run_id: int | None = None, policy: str = "drop_worker"
 ) -> DataFrame:
     """Status-200 pages of each run's highest attempt that the failure policy lets it land."""
-    reqs = _latest_requests(
-        _fetch(spark, tables_dir, run_id), ("run_id", "attempt", "page", "worker", "status", "body")
-    )
-    return ops.gate(reqs, policy).select("run_id", "page", "worker", "body")
+    fetch = _fetch(spark, tables_dir, run_id)
+    latest = fetch.select(*_REQUEST).join(ops.highest_attempts(fetch), ["run_id", "attempt"], "left_semi")
+    return _with_bodies(fetch, ops.gate(ops.requests(latest), policy)).select("run_id", "page", "worker", "body")
 
 
-def landed_pages(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
-    """Pages the landing layer keeps for each run, bodies as one line each.
+def kept_requests(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
+    """The page requests, without bodies, that the landing layer keeps for each run.
 
     A run lands from its highest attempt: the record total of that attempt's last
     status-200 metadata reply plans pages ``1..ceil(total/200)``; rows beyond the
@@ -75,13 +82,18 @@ def landed_pages(spark: SparkSession, tables_dir: str, run_id: int | None = None
     sizes = latest_totals(spark, tables_dir, run_id).select(
         "run_id", "attempt", ops.planned_page_count(F.col("total")).alias("pages")
     ).filter(F.col("pages").isNotNull())
-    fetch = _fetch(spark, tables_dir, run_id).select("run_id", "attempt", "page", "worker", "status", "body")
+    fetch = _fetch(spark, tables_dir, run_id).select(*_REQUEST)
     reqs = ops.requests(fetch).join(sizes, ["run_id", "attempt"]).filter(F.col("page").between(1, F.col("pages")))
     present = reqs.groupBy("run_id").agg(F.count(F.lit(1)).alias("present"))
     complete = sizes.join(present, "run_id", "left").filter(F.coalesce("present", F.lit(0)) == F.col("pages"))
     if run_id is not None:
         _check_run(sizes, complete, run_id)
-    kept = ops.gate(reqs, "drop_worker").join(complete.select("run_id"), "run_id", "left_semi")
+    return ops.gate(reqs, "drop_worker").join(complete.select("run_id"), "run_id", "left_semi").select(*_REQUEST)
+
+
+def landed_pages(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
+    """The pages of ``kept_requests``, bodies as one line each."""
+    kept = _with_bodies(_fetch(spark, tables_dir, run_id), kept_requests(spark, tables_dir, run_id))
     return ops.landing_lines(kept.select("run_id", "page", "worker", "body"))
 
 

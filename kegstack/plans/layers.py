@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import dataclasses
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +24,7 @@ from kegstack import __version__
 from kegstack.operators import clean as clean_ops
 from kegstack.operators import edits as edit_ops
 from kegstack.operators import reports as report_ops
-from kegstack.plans.ingest import ingest_resume, landed_pages, resume_gaps
+from kegstack.plans.ingest import ingest_resume, kept_requests, landed_pages, resume_gaps
 from kegstack.plans.listings import (
     landed_latest_per_id,
     landed_records,
@@ -74,9 +73,6 @@ class Settings:
     def report_name(self, report: str) -> str:
         return f"{self.namespace}.{self.report_prefix}_{report}"
 
-    def marker(self, run_id: int, layer: str) -> str:
-        return f"{self.root}/_state/run={run_id}/{layer}"
-
 
 def new_settings(spark: SparkSession, tables_dir: str, label: str = "refresh", **kw) -> Settings:
     """Settings with a new root folder and namespace for one run of a query."""
@@ -96,7 +92,7 @@ def land(spark: SparkSession, settings: Settings, run_id: int, replace: bool | N
     replace = settings.replace if replace is None else replace
     pages = landed_pages(spark, settings.tables_dir, run_id).select("body")
     _prepare(spark, settings)
-    landing.land_lines(spark, pages, settings.landing_table, settings.landing_root, replace)
+    landing.land_lines(spark, pages, settings.landing_table, settings.landing_root, replace, f"run-{run_id}")
 
 
 def _prepare(spark: SparkSession, settings: Settings) -> None:
@@ -133,7 +129,8 @@ def clean(spark: SparkSession, settings: Settings) -> bool:
     tables.ensure_table(
         spark, settings.clean_name, CLEAN_RECORD, f"{settings.root}/clean/{settings.clean_table}", settings.version
     )
-    return tables.publish(spark, rows, settings.clean_name, sort_by=["country"])
+    made_from, _ = tables.version(spark, settings.landing_table)
+    return tables.publish(spark, rows, settings.clean_name, sort_by=["country"], made_from=made_from)
 
 
 # Reports
@@ -143,12 +140,13 @@ def report(spark: SparkSession, settings: Settings) -> None:
     """Publish one table per report from one read of the clean table (which must exist)."""
     rows = tables.read_table(spark, settings.clean_name)
     reports = dict(settings.reports)
+    made_from, _ = tables.version(spark, settings.clean_name)
     counted = report_ops.report_set(rows, reports).checkpoint(eager=True)
     for name, df in report_ops.split_reports(counted, reports).items():
         table = settings.report_name(name)
         schema = df.schema
         tables.ensure_table(spark, table, schema, f"{settings.root}/reports/{settings.report_prefix}_{name}", settings.version)
-        tables.publish(spark, df, table)
+        tables.publish(spark, df, table, made_from=made_from)
 
 
 def read_reports(spark: SparkSession, settings: Settings) -> DataFrame:
@@ -166,20 +164,16 @@ def read_reports(spark: SparkSession, settings: Settings) -> DataFrame:
 # Whole refresh
 
 
-def _mark(spark: SparkSession, settings: Settings, run_id: int, layer: str) -> None:
-    spark.createDataFrame([(run_id, layer)], "run_id long, layer string").write.mode("overwrite").json(
-        settings.marker(run_id, layer)
-    )
-
-
 def _done(spark: SparkSession, settings: Settings, run_id: int, layer: str) -> bool:
-    path = settings.marker(run_id, layer)
-    try:
-        return spark.read.json(path).limit(1).count() > 0
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return False
+    """Whether the layer's current output was made from this run's landing, or from the current input."""
+    if layer == "landing":
+        return tables.version(spark, settings.landing_table)[1] == f"run-{run_id}"
+    if layer == "cleaning":
+        made, source = [settings.clean_name], settings.landing_table
+    else:
+        made, source = [settings.report_name(name) for name, _ in settings.reports], settings.clean_name
+    current = tables.version(spark, source)[0]
+    return all(tables.version(spark, name)[1] == current for name in made)
 
 
 def run_layer(spark: SparkSession, settings: Settings, layer: str, run_id: int | None = None) -> None:
@@ -198,8 +192,6 @@ def run_layer(spark: SparkSession, settings: Settings, layer: str, run_id: int |
         clean(spark, settings)
     else:
         report(spark, settings)
-    if run_id is not None:
-        _mark(spark, settings, run_id, layer)
 
 
 def refresh(spark: SparkSession, settings: Settings, run_id: int) -> None:
@@ -208,11 +200,14 @@ def refresh(spark: SparkSession, settings: Settings, run_id: int) -> None:
 
 
 def restart(spark: SparkSession, settings: Settings, run_id: int) -> None:
-    """Finish a stopped refresh: redo only the layers without a completion marker for this run.
+    """Finish a stopped refresh that replaces the landed data: redo only the layers whose output is missing.
 
-    Every table is published with one catalog update, so a stop never leaves a
-    half-written table; once a layer is redone, all later layers are redone too.
+    One catalog update publishes a version and says what it was made from, so a stop never leaves a
+    half-written table or a finished one that looks unfinished. Refreshes of other runs in between
+    count: their output is not this run's. (Lines appended by hand to a landed version go unnoticed.) Once a layer is redone, all later layers are redone too.
     """
+    if not settings.replace:
+        raise ValueError("only refreshes that replace the landed data can be restarted")
     redo = False
     for layer in LAYERS:
         if redo or not _done(spark, settings, run_id, layer):
@@ -223,7 +218,7 @@ def restart(spark: SparkSession, settings: Settings, run_id: int) -> None:
 def latest_run(spark: SparkSession, tables_dir: str) -> int:
     """The newest run (by its time) that the landing rules accept."""
     runs = (
-        landed_pages(spark, tables_dir).select("run_id").distinct()
+        kept_requests(spark, tables_dir).select("run_id").distinct()
         .join(run_times(spark, tables_dir), "run_id")
         .orderBy(F.desc("run_at"), F.desc("run_id"))
         .limit(1)
@@ -236,7 +231,7 @@ def latest_run(spark: SparkSession, tables_dir: str) -> int:
 
 def landable_runs(spark: SparkSession, tables_dir: str, kept: DataFrame | None = None) -> list[int]:
     """Runs the landing rules accept, oldest first (a short list: one entry per refresh run)."""
-    kept = landed_pages(spark, tables_dir) if kept is None else kept
+    kept = kept_requests(spark, tables_dir) if kept is None else kept
     runs = (
         kept.select("run_id").distinct()
         .join(run_times(spark, tables_dir), "run_id")
@@ -332,12 +327,19 @@ def refresh_restart(spark: SparkSession, tables_dir: str, run_id: int | None = N
     return read_reports(spark, s)
 
 
-def layer_entry(spark: SparkSession, tables_dir: str, layer: str = "all", run_id: int | None = None) -> DataFrame:
-    """Run one named layer or all three through the entry point; returns the report rows."""
+def layer_entry(
+    spark: SparkSession, tables_dir: str, layer: str = "all", run_id: int | None = None, settings: Settings | None = None
+) -> DataFrame:
+    """Run one named layer or all three; returns what the (last) layer wrote: lines, clean rows or report rows.
+
+    Without ``settings`` the layer works in a new namespace, where only 'landing' and 'all' find their input.
+    """
     run_id = latest_run(spark, tables_dir) if run_id is None else run_id
-    s = new_settings(spark, tables_dir, "layer")
+    s = settings or new_settings(spark, tables_dir, "layer")
     run_layer(spark, s, layer, run_id)
-    return read_reports(spark, s)
+    if layer == "landing":
+        return read_landed_lines(spark, s)
+    return tables.read_table(spark, s.clean_name) if layer == "cleaning" else read_reports(spark, s)
 
 
 def table_create(spark: SparkSession, tables_dir: str) -> DataFrame:

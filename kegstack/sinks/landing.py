@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kegstack.sinks.tables import ensure_namespace, quote, table_location
+from kegstack.sinks.tables import ensure_namespace, new_version, quote, table_location
 
 
 def ensure_landing(spark: SparkSession, name: str, root: str) -> None:
@@ -34,12 +34,15 @@ def landed_location(spark: SparkSession, name: str) -> str:
     return table_location(spark, name)
 
 
-def land_lines(spark: SparkSession, lines: DataFrame, name: str, root: str, replace: bool) -> None:
-    """Land a ``body`` column as lines: a new version (replace) or more files in the current one (append)."""
+def land_lines(spark: SparkSession, lines: DataFrame, name: str, root: str, replace: bool, made_from: str = "") -> None:
+    """Land a ``body`` column as lines: a new version (replace) or more files in the current one (append).
+
+    A new version's folder name ends in ``made_from``.
+    """
     ensure_landing(spark, name, root)
     out = lines.select(F.col("body").alias("value"))
     if replace:
-        target = f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+        target = f"{root.rstrip('/')}/{new_version(made_from)}"
         out.write.mode("errorifexists").text(target)
         spark.sql(f"ALTER TABLE {quote(name)} SET LOCATION '{target}'")
     else:

@@ -32,6 +32,19 @@ def quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+def new_version(made_from: str = "") -> str:
+    """A new folder name for a version of some data, ending in what it was made from."""
+    return f"v-{uuid.uuid4().hex[:12]}" + (f"-from-{made_from}" if made_from else "")
+
+
+def version(spark: SparkSession, name: str) -> tuple[str, str]:
+    """The id of a table's current version, and what it was made from ('' if unknown or without a table)."""
+    if not spark.catalog.tableExists(name):
+        return "", ""
+    own, _, made_from = table_location(spark, name).rstrip("/").rsplit("/", 1)[-1].partition("-from-")
+    return own, made_from
+
+
 def ensure_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
     """Create the database if it does not exist."""
     where = f" LOCATION '{location}'" if location else ""
@@ -92,6 +105,7 @@ def publish(
     sort_by: Iterable[str] = (),
     distribute: bool = True,
     allow_empty: bool = False,
+    made_from: str = "",
 ) -> bool:
     """Replace the table's rows with ``df``; returns False when ``df`` was empty and nothing changed.
 
@@ -99,7 +113,8 @@ def publish(
     partitioned table's rows are first distributed by its partition columns, so
     each partition value is written by one task as one file; without partition
     columns the rows are written where they are, with no extra shuffle. With ``allow_empty`` an
-    empty result empties an unpartitioned table, as merges need when the last row goes.
+    empty result empties an unpartitioned table, as merges need when the last row goes. ``made_from``
+    becomes part of the new version's folder name, so the update that publishes rows also tells their origin.
     """
     parts = partition_columns(spark, name)
     cols = [c.name for c in spark.catalog.listColumns(name)]
@@ -111,7 +126,7 @@ def publish(
         out = out.sortWithinPartitions(*sort_cols)
     if parts:
         return _overwrite_partitions(spark, out, name, parts)
-    target = f"{table_root(spark, name)}/v-{uuid.uuid4().hex[:12]}"
+    target = f"{table_root(spark, name)}/{new_version(made_from)}"
     out.write.mode("errorifexists").parquet(target)
     if not allow_empty and spark.read.parquet(target).limit(1).count() == 0:
         return False

@@ -30,6 +30,32 @@ def test_full_refresh_restart_and_entry_agree(spark, sf001):
     assert same_rows(full, rows(layers.layer_entry(spark, sf001)))
 
 
+def test_restart_finishes_a_refresh_stopped_anywhere(spark, sf0001):
+    first, *_, last = layers.landable_runs(spark, sf0001)
+    s = layers.new_settings(spark, sf0001, "stops")
+    layers.refresh(spark, s, first)
+    want = rows(layers.read_reports(spark, s))
+    layers.refresh(spark, s, last)
+    assert not same_rows(rows(layers.read_reports(spark, s)), want)
+    for stop in range(1, 4):  # after landing, after cleaning, and not at all
+        for layer in layers.LAYERS[:stop]:
+            layers.run_layer(spark, s, layer, first)
+        layers.restart(spark, s, first)
+        assert same_rows(rows(layers.read_reports(spark, s)), want)
+        before = [tables.table_location(spark, n) for n in (s.landing_table, s.clean_name, s.report_name("type"))]
+        layers.restart(spark, s, first)
+        assert before == [tables.table_location(spark, n) for n in (s.landing_table, s.clean_name, s.report_name("type"))]
+        layers.run_layer(spark, s, "landing", last)
+
+
+def test_each_layer_runs_alone(spark, sf0001):
+    s = layers.new_settings(spark, sf0001, "alone")
+    run = layers.latest_run(spark, sf0001)
+    lines, clean, reports = (rows(layers.layer_entry(spark, sf0001, name, run, s)) for name in layers.LAYERS)
+    assert same_rows(lines, rows(layers.read_landed_lines(spark, s)))
+    assert sum(r[2] for r in reports) == 2 * len(clean) > 0
+
+
 def test_reports_fail_without_clean_table(spark, sf001):
     s = layers.new_settings(spark, sf001, "nogold")
     tables.ensure_namespace(spark, s.namespace)
