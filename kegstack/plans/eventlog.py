@@ -6,7 +6,7 @@ line number. Lines that are not valid JSON are skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kegstack.operators import graph
@@ -194,3 +194,29 @@ def run_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
         ingest_ops.planned_page_count(F.col("total")).alias("pages_planned"),
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("pages_ok", "failed_workers", "apps", "apps_ok")],
     )
+
+
+def dataset_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every run and dataset: whether the run refreshed it, and how old the data is that readers see."""
+    jobs = run_history(spark, tables_dir).filter(F.col("run_id").isNotNull())
+    runs = jobs.groupBy("run_id").agg(F.min("started_at").alias("started_at"))
+    writes = jobs.select("run_id", "ended_at", "outcome", F.explode("outputs").alias("dataset"))
+    done = (
+        writes.filter(F.col("outcome") == "succeeded")
+        .groupBy("run_id", "dataset")
+        .agg(F.max("ended_at").alias("ended_at"), F.lit(True).alias("refreshed"))
+    )
+    # The report itself has a row for every run of every dataset; both lists are short.
+    every = runs.crossJoin(writes.select("dataset").distinct()).join(done, ["run_id", "dataset"], "left")
+    order = Window.partitionBy("dataset").orderBy(F.col("started_at").asc_nulls_last(), "run_id")
+    placed = every.withColumn("_n", F.row_number().over(order))
+    latest = F.last(F.when(F.col("refreshed"), F.struct("run_id", "ended_at", "_n")), ignorenulls=True)
+    seen = placed.withColumn("_s", latest.over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return seen.select(
+        "run_id",
+        "dataset",
+        F.coalesce("refreshed", F.lit(False)).alias("refreshed"),
+        F.col("_s.run_id").alias("source_run_id"),
+        F.col("_s.ended_at").alias("written_at"),
+        (F.col("_n") - F.col("_s._n")).cast("bigint").alias("runs_behind"),
+    )

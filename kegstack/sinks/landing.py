@@ -19,14 +19,13 @@ from kegstack.sinks.tables import ensure_namespace, new_version, quote, table_lo
 
 
 def ensure_landing(spark: SparkSession, name: str, root: str) -> None:
-    """Create the landing table (empty, pointing at a first version folder) if absent."""
+    """Create the landing table if absent, with a first version that holds no lines."""
     if spark.catalog.tableExists(name):
         return
     ensure_namespace(spark, name.split(".")[0])
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {quote(name)} (value string) USING text "
-        f"LOCATION '{root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}'"
-    )
+    first = f"{root.rstrip('/')}/{new_version()}"
+    spark.createDataFrame([], "value string").write.text(first)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(name)} (value string) USING text LOCATION '{first}'")
 
 
 def landed_location(spark: SparkSession, name: str) -> str:
