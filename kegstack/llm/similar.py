@@ -17,7 +17,7 @@ from kegstack.session import work_root
 
 #: Turns the texts of a block into ``(shingle hashes, row of each)``.
 Shingler = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
-#: Leaders per group after the first round.
+#: Leaders per group in the second round; every later round doubles them.
 LEADERS = 8
 
 
@@ -56,7 +56,7 @@ def similar_groups(members: DataFrame, texts: DataFrame, shingle: Shingler, thre
 
     ``members`` are ``(key, item)`` rows of items that share a band, ``texts`` their ``(item, text)``. Instead of all pairs
     of a band, every item is compared with the band's leader, its least item. Items that are not similar to
-    it are compared with up to ``LEADERS`` further ones, round by round, until each is similar to one or has led.
+    it are compared with further ones, twice as many every round, until each is similar to one or has led.
 
     No similar pair of a band is lost by that. One minus the similarity is a distance, so a text similar to a follower of a
     leader is at most twice the allowed distance from the leader. Texts that far from a leader, and not yet in its group,
@@ -80,7 +80,7 @@ def similar_groups(members: DataFrame, texts: DataFrame, shingle: Shingler, thre
         linked = led.join(near.filter(F.col("score") >= threshold), ["a", "b"]).select("key", F.col("b").alias("item")).distinct()
         behind = rest.join(leaders.groupBy("key").agg(F.max("a").alias("a")), "key").filter("item > a").select("key", "item")
         rest = behind.join(linked, ["key", "item"], "left_anti").checkpoint()
-        count = LEADERS
+        count = max(LEADERS, 2 * count)
         if rest.groupBy("key").agg(F.min("item").alias("lo"), F.max("item").alias("hi")).filter("lo < hi").isEmpty():
             break
     near = reduce(DataFrame.unionByName, found)
