@@ -1,8 +1,9 @@
 """Removal of lines that occur again, exactly or nearly, anywhere in the corpus.
 
-Lines are compared by their sets of ten-byte shingles. MinHash signatures in many short bands find
-candidates with high recall, exact Jaccard similarity confirms them, and a distributed union-find
-groups them. Of each group the first line of the least document stays.
+Equal lines of any length are one group. Longer lines are also compared by their sets of ten-byte
+shingles: MinHash signatures in many short bands find candidates with high recall, exact Jaccard
+similarity confirms them, and a distributed union-find groups them. Of each group the first line of
+the least document stays.
 """
 
 from __future__ import annotations
@@ -11,25 +12,25 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kegstack.llm import text as T
 from kegstack.llm.shared import PAIRS, pack_pairs, shared_keys
 from kegstack.llm.similar import similar_groups
 
-#: Shorter lines, in bytes, say too little to be a repetition and always stay.
+#: Shorter lines, in bytes, are repetitions only if they are equal: in so few words one other byte is another statement.
 SHORTEST = 30
 SHINGLE = 10
 BANDS, PER_BAND = 10, 4
 _CHUNK = 1 << 16
 
 
-def _spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """``(start, end, row, line number, hash)`` of the lines that are long enough."""
+def _spans(data: np.ndarray, offsets: np.ndarray, shortest: int = 1) -> tuple[np.ndarray, ...]:
+    """``(start, end, row, line number, hash)`` of the lines of at least ``shortest`` bytes."""
     breaks = data == 10
     start, end, row = T.runs(~breaks, offsets)
-    at = np.flatnonzero(end - start >= SHORTEST)
+    at = np.flatnonzero(end - start >= shortest)
     start, end, row = start[at], end[at], row[at]
     before = np.concatenate([[0], np.cumsum(breaks)])
     return start, end, row, before[start] - before[offsets[row]], T.span_hashes(data, start, end).view(np.int64)
@@ -78,7 +79,7 @@ def _send_bands(buckets: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[p
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in T.blocks(batches, "text"):
             data, offsets = T.text_bytes(block.column("text"))
-            start, end, _, _, line = _spans(data, offsets)
+            start, end, _, _, line = _spans(data, offsets, SHORTEST)
             first = np.sort(np.unique(line, return_index=True)[1])
             if len(first):
                 keys = signature_bands(data, start[first], end[first])
@@ -104,8 +105,8 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Remove every line that repeats an earlier one, exactly or with a similarity of ``threshold``.
 
     Takes ``doc_id`` (unique, long) and ``text``; all columns pass through with the new ``text``, and
-    ``n_removed`` counts the lines taken out (a column of that name is replaced). Lines shorter than ``SHORTEST`` bytes, null and
-    empty texts stay as they are; a text whose lines all repeat becomes empty.
+    ``n_removed`` counts the lines taken out (a column of that name is replaced). Lines shorter than ``SHORTEST`` bytes
+    repeat only exactly. Empty lines, null and empty texts stay as they are; a text whose lines all repeat becomes empty.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select("doc_id", "text")
@@ -124,9 +125,16 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     kept = grouped.groupBy("root").agg(F.min("first").alias("keep"), F.sum("n").alias("all")).filter("all > 1")
     repeated = grouped.join(kept, "root").select("line", "keep")
     gone = lines.join(repeated, "line").filter(place != F.col("keep"))
-    gone = gone.groupBy("doc_id").agg(F.collect_list("number").alias("_gone"))
+    gone = gone.groupBy("doc_id").agg(F.sort_array(F.collect_list("number")).alias("_gone"))
     joined = docs.drop("n_removed").join(gone, "doc_id", "left")
-    rest = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_gone", i.cast("long")))
+
+    def up_to(number: Column, i: Column) -> Column:
+        """Marks of the lines after the previous removed one, up to this one."""
+        before = F.coalesce(F.get("_gone", i - 1), F.lit(-1))
+        return F.concat(F.array_repeat(F.lit(False), (number - before - 1).cast("int")), F.array(F.lit(True)))
+
+    # One mark per line keeps the work linear where thousands of a text's lines go.
+    rest = F.zip_with(F.split("text", "\n"), F.flatten(F.transform("_gone", up_to)), lambda line, gone: F.when(~F.coalesce(gone, F.lit(False)), line))
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
     n = F.coalesce(F.size("_gone"), F.lit(0)).cast("long")
     return joined.withColumn("n_removed", F.when(F.col("_gone").isNull(), F.lit(0).cast("long")).otherwise(n)).withColumn("text", text).select(*[c for c in docs.columns if c != "n_removed"], "n_removed")

@@ -8,7 +8,7 @@ from kegstack.llm.lines import SHORTEST, drop_repeated_lines
 
 
 def brute(texts: dict[int, str], threshold: float) -> dict[int, str]:
-    places = [(d, i, x) for d in sorted(texts) for i, x in enumerate((texts[d] or "").split("\n")) if len(x.encode()) >= SHORTEST]
+    places = [(d, i, x) for d in sorted(texts) for i, x in enumerate((texts[d] or "").split("\n")) if x]
     sets = [{x.lower().encode()[i : i + 10] for i in range(len(x.encode()) - 9)} for *_, x in places]
     root = list(range(len(places)))
 
@@ -19,7 +19,8 @@ def brute(texts: dict[int, str], threshold: float) -> dict[int, str]:
 
     for i in range(len(places)):
         for j in range(i):
-            if len(sets[i] & sets[j]) >= threshold * len(sets[i] | sets[j]):
+            long = min(len(places[i][2].encode()), len(places[j][2].encode())) >= SHORTEST
+            if places[i][2] == places[j][2] or long and len(sets[i] & sets[j]) >= threshold * len(sets[i] | sets[j]):
                 a, b = sorted((find(i), find(j)))
                 root[b] = a
     gone = {(d, n) for i, (d, n, _) in enumerate(places) if find(i) != i}
@@ -47,5 +48,12 @@ def test_lines_equal_brute_force(spark):
     assert all(r.n_removed == (texts[r.doc_id] or "").count("\n") - (r.text or "").count("\n") for r in got if r.text)
 
 
+def test_short_lines_repeat_only_exactly(spark):
+    texts = {1: "All rights reserved.\n\nPage 10 of 120\nx", 2: "First\n\nAll rights reserved.\nPage 11 of 120", 3: "x\nAll rights reserved.", 4: "}\n" * 20_000 + "end"}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_removed) for r in drop_repeated_lines(df).collect()}
+    assert got == {1: (texts[1], 0), 2: ("First\n\nPage 11 of 120", 1), 3: ("", 2), 4: ("}\nend", 19_999)}
+
+
 def test_no_rows(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
