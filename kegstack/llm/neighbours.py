@@ -23,7 +23,7 @@ PIVOTS, SAMPLE = 128, 512
 #: Nearest pivots that describe a vector.
 PREFIX = 32
 #: Share of a block's rows that is compared exactly, and how many at least.
-SHARE, LEAST = 0.2, 400
+SHARE, LEAST = 0.4, 400
 ROWS, QUERIES = 16384, 1024
 
 

@@ -5,15 +5,17 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from kegstack.llm import neighbours
 from kegstack.llm.neighbours import nearest, nearest_embeddings
 
 
-def test_recall_against_brute_force(spark, data_root, monkeypatch):
-    monkeypatch.setattr(neighbours, "ROWS", 700)  # several blocks
-    monkeypatch.setattr(neighbours, "LEAST", 80)
+@pytest.mark.parametrize(("block", "least"), [(700, 80), (neighbours.ROWS, neighbours.LEAST)], ids=["several blocks", "one block"])
+def test_recall_against_brute_force(spark, data_root, monkeypatch, block, least):
+    monkeypatch.setattr(neighbours, "ROWS", block)
+    monkeypatch.setattr(neighbours, "LEAST", least)
     rows = spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet").collect()
     ids, x = np.array([r.vec_id for r in rows]), np.array([r.embedding for r in rows], dtype=float)
     got = defaultdict(list)
