@@ -3,8 +3,9 @@
 The page is read once with the standard library's parser. Block elements cut its text into lines,
 each with its number of tags and its share of link text. Lines of menus, adverts, forms and the
 like are left out by element, role, class or id. The rest is scored by text-to-tag ratio, smoothed with a
-Gaussian over neighbouring lines, and the regions (runs of lines in one container) whose peak
-reaches the threshold are the content. A chosen region keeps all its lines, short ones too.
+Gaussian over neighbouring lines, and the regions (lines of one container) whose peak
+reaches the threshold show where the content is. All of the article around them is kept, short lines and
+short sections too.
 """
 
 from __future__ import annotations
@@ -46,7 +47,8 @@ class _Lines(HTMLParser):
         self.lines: list[tuple[str, int, int, int]] = []
         self.open: list[tuple[str, bool, int]] = []  # tag, whether it is left out, region
         self.parts: list[str] = []
-        self.tags = self.linked = self.regions = self.links = 0
+        self.tags = self.linked = self.links = 0
+        self.kinds, self.above = [""], [0]  # each region's tag, and the region around it
 
     def cut(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -77,8 +79,9 @@ class _Lines(HTMLParser):
             or bool(_HIDDEN.search(values.get("style", "")))
         )
         if tag in _REGION:
-            self.regions += 1
-            region = self.regions
+            self.kinds.append(tag)
+            self.above.append(region)
+            region = len(self.above) - 1
         self.links += tag == "a"
         self.open.append((tag, out, region))
 
@@ -100,6 +103,40 @@ class _Lines(HTMLParser):
                 self.linked += len(data.strip())
 
 
+def _content(parser: _Lines, region: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Which lines belong to the text that the ``chosen`` lines are part of.
+
+    That is the article or main element around them. On a page without one it is their common container, less
+    regions that are mostly links; if only the body holds them all, it is what stands between them.
+    """
+    kinds, above = parser.kinds, parser.above
+    home = [0] * len(above)
+    for r in range(1, len(above)):  # a region's number is higher than that of the region around it
+        around = home[above[r]]
+        home[r] = r if kinds[r] in ("article", "main") and kinds[around] != "article" else around
+    home = np.array(home)[region]
+    keep = chosen | (home > 0) & np.isin(home, home[chosen])
+    loose = np.flatnonzero(chosen & (home == 0))
+    if not len(loose):
+        return keep
+    parts = np.unique(region[loose]).tolist()
+    common = parts[0]
+    for r in parts[1:]:
+        while common != r:
+            common, r = min(common, r), above[max(common, r)]
+    if common in parts and kinds[above[common]] not in ("", "body"):
+        common = above[common]
+    within = np.zeros(len(above), dtype=bool)
+    within[common] = True
+    for r in range(common + 1, len(above)):
+        within[r] = within[above[r]]
+    near = within[region] & (home == 0)
+    if kinds[common] in ("", "body"):
+        near[: loose[0]] = near[loose[-1] :] = False
+    length, linked = (np.bincount(region, [line[k] if k else len(line[0]) for line in parser.lines]) for k in (0, 2))
+    return keep | near & (2 * linked < length)[region]
+
+
 def main_text(html: str) -> str:
     """The article's blocks, one per line; empty if the page has none."""
     parser = _Lines()
@@ -116,7 +153,7 @@ def main_text(html: str) -> str:
     region = np.array([r for *_, r in lines])
     peak = np.zeros(region.max() + 1)
     np.maximum.at(peak, region, smooth)
-    keep = peak[region] >= min(THRESHOLD * ratio.std(), smooth.max())
+    keep = _content(parser, region, peak[region] >= min(THRESHOLD * ratio.std(), smooth.max()))
     return "\n".join(line[0] for line, k in zip(lines, keep) if k)
 
 

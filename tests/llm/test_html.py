@@ -30,6 +30,20 @@ def test_pages_without_article_element():
     assert main_text("<article>" + "<p>word</p>" * 20_000 + "</article>") == "\n".join(["word"] * 20_000)
 
 
+def test_short_sections_beside_a_long_one():
+    texts = ["A short section of the same text.", LONG * 6, "Another short one, after it.", "The end of it."]
+    links = "<div><ul><li><a href=/a>Section one</a><li><a href=/b>Section two</a></ul></div>"
+    for tag in ("div", "section"):
+        parts = "".join(f"<{tag}><p>{t}</p></{tag}>" for t in texts)
+        for page in (f"<article>{parts}</article>", f"<main>{parts}</main>", f"<div>{parts}{links}</div>"):
+            assert main_text(f"<body>{links}{page}<div>Made by us</div></body>").split("\n") == [t.strip() for t in texts]
+    cells = "".join(f"<tr><td>{t}</td></tr>" for t in texts)
+    assert main_text(f"<body><article><table>{cells}</table></article></body>").split("\n") == [t.strip() for t in texts]
+    between = [f"Part {i}." for i in range(9)]
+    apart = "".join(f"<div>{t}</div>" for t in [LONG, *between, LONG])
+    assert main_text(f"<body>{apart}</body>").split("\n") == [LONG.strip(), *between, LONG.strip()]
+
+
 def test_whole_table(spark, sf0001):
     html = {r.page_id: r.html for r in spark.read.parquet(f"{sf0001}/pages.parquet").collect()}
     got = page_texts(spark, sf0001).collect()
