@@ -34,18 +34,30 @@ _FURNITURE = re.compile(
     r"pager|comments?|commentlist|disqus|respond|replies)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Names such as with-sidebar or no-comments tell what an element has around or in it, not what it is.
+_MODIFIER = re.compile(r"(?:^|[\s_-])(?:has|with|no|without)[_-]\S*", re.IGNORECASE)
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 #: Width of the smoothing in lines, and the threshold as a multiple of the ratios' standard deviation.
 SIGMA, THRESHOLD = 1.0, 0.5
 
 
+def _named_furniture(name: str) -> bool:
+    return bool(_FURNITURE.search(name) and _FURNITURE.search(_MODIFIER.sub(" ", name)))
+
+
 class _Lines(HTMLParser):
-    """Collects ``(text, tags, link characters, region)`` per line outside page furniture."""
+    """Collects ``(text, tags, link characters, region)`` per line outside page furniture.
+
+    Elements are numbered by their start tags. Those in ``wrappers`` are no furniture whatever their class or id.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int, int]] = []
-        self.open: list[tuple[str, bool, int]] = []  # tag, whether it is left out, region
+        # Tag, whether it is left out, region, whether it is left out whatever its names, and its number if its names are furniture's.
+        self.open: list[tuple[str, bool, int, bool, int]] = []
+        self.wrappers, self.number = wrappers, 0
+        self.around: dict[str, list[list[int]]] = {"main": [], "article": []}  # furniture by name around each of them
         self.parts: list[str] = []
         self.tags = self.linked = self.links = 0
         self.kinds, self.above = [""], [0]  # each region's tag, and the region around it
@@ -64,33 +76,38 @@ class _Lines(HTMLParser):
         elif tag in ("br", "td", "th"):
             self.parts.append(" ")
         self.tags += 1
+        self.number += 1
         if tag in _VOID:
             return
-        out, region = (self.open[-1][1], self.open[-1][2]) if self.open else (False, 0)
+        _, out, region, never, _ = self.open[-1] if self.open else ("", False, 0, False, 0)
         values = {k: v or "" for k, v in attrs}
-        within = any(t in ("article", "main") for t, _, _ in self.open) if tag == "header" else False
-        out = (
-            out
+        within = any(t in ("article", "main") for t, *_ in self.open) if tag == "header" else False
+        never = (
+            never
             or tag in _SKIP
             or tag == "header" and not within
             or "hidden" in values
             or values.get("role", "").lower() in _ROLES
-            or tag not in ("html", "body", "main") and any(_FURNITURE.search(values.get(k, "")) for k in ("class", "id"))
             or bool(_HIDDEN.search(values.get("style", "")))
         )
+        # An article inside another one is a comment or a teaser, and its names count.
+        own = tag in ("html", "body", "main") or tag == "article" and all(t != "article" for t, *_ in self.open)
+        named = not (never or own or self.number in self.wrappers) and any(_named_furniture(values.get(k, "")) for k in ("class", "id"))
+        if own and not never and tag in self.around:
+            self.around[tag].append([n for *_, n in self.open if n])
         if tag in _REGION:
             self.kinds.append(tag)
             self.above.append(region)
             region = len(self.above) - 1
         self.links += tag == "a"
-        self.open.append((tag, out, region))
+        self.open.append((tag, out or never or named, region, never, self.number if named else 0))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCK:
             self.cut()
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
-                self.links -= sum(t == "a" for t, _, _ in self.open[i:])
+                self.links -= sum(t == "a" for t, *_ in self.open[i:])
                 del self.open[i:]
                 break
             if self.open[i][0] in _REGION and tag not in _BLOCK:
@@ -103,6 +120,32 @@ class _Lines(HTMLParser):
                 self.linked += len(data.strip())
 
 
+def _parse(html: str, wrappers: frozenset[int] = frozenset()) -> _Lines:
+    parser = _Lines(wrappers)
+    parser.feed(html)
+    parser.close()
+    parser.cut()
+    return parser
+
+
+def _read(html: str) -> _Lines:
+    """The page's lines outside furniture.
+
+    An element named like furniture is a wrapper if it holds the page's main element, or its only articles and in
+    them more text than the rest of the page has. The page is then read again with it.
+    """
+    page = _parse(html)
+    for tag in ("main", "article"):
+        fewest = min(page.around[tag], key=len, default=[])
+        if fewest:
+            found = {n for names in page.around[tag] if len(names) == len(fewest) for n in names}
+            again = _parse(html, page.wrappers | found)
+            before, after = (sum(len(text) - linked for text, _, linked, _ in p.lines) for p in (page, again))
+            if tag == "main" or after > 2 * before:
+                page = again
+    return page
+
+
 def _content(parser: _Lines, region: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """Which lines belong to the text that the ``chosen`` lines are part of.
 
@@ -139,10 +182,7 @@ def _content(parser: _Lines, region: np.ndarray, chosen: np.ndarray) -> np.ndarr
 
 def main_text(html: str) -> str:
     """The article's blocks, one per line; empty if the page has none."""
-    parser = _Lines()
-    parser.feed(html)
-    parser.close()
-    parser.cut()
+    parser = _read(html)
     lines = parser.lines
     if not lines:
         return ""

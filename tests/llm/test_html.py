@@ -44,6 +44,20 @@ def test_short_sections_beside_a_long_one():
     assert main_text(f"<body>{apart}</body>").split("\n") == [LONG.strip(), *between, LONG.strip()]
 
 
+def test_wrappers_named_like_furniture():
+    article, comments = f"<p>{LONG}</p><div class=share>Share</div>", f"<section id=comments><article>{LONG}</article></section>"
+    for page in (
+        f"<div class='layout with-sidebar'><div>{article}</div></div>",
+        f"<article class='post has-comments'>{article}</article>",
+        f"<article class='post social'>{article}</article>{comments}",
+        f"<div class=sidebar-layout><article>{article}</article>{comments}</div>",
+        f"<div id=search-page><main class=menu>{article}</main></div>{comments}",
+        f"<main><div class=sidebar-layout><article>{article}</article></div></main>",
+        f"<div class=post>{article}</div>{comments}",
+    ):
+        assert main_text(f"<body><div class=sidebar>Side</div>{page}</body>") == LONG.strip()
+
+
 def test_whole_table(spark, sf0001):
     html = {r.page_id: r.html for r in spark.read.parquet(f"{sf0001}/pages.parquet").collect()}
     got = page_texts(spark, sf0001).collect()
