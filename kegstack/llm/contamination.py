@@ -3,7 +3,8 @@
 Texts become templates: numbers, units behind a number and names inside a sentence turn into typed
 placeholders, all other words stay. Windows of template words are matched by hash. A document holds a
 question if it repeats enough of its windows in place, and if equal slots of the question hold
-equal values in the document too.
+equal values in the document too. Windows of the plain words find every word-for-word copy, also of
+questions that are hardly more than numbers and names.
 
 The benchmark's windows travel to the tasks as a sorted array of bounded size; a larger benchmark is
 matched in several passes.
@@ -28,7 +29,7 @@ UNITS = (
 )
 #: Words of a window; a shorter question is one window.
 WINDOW = 8
-#: A question needs so many words at least, and a window so many that are no placeholders.
+#: A question needs so many words at least, and a template's window so many that are no placeholders.
 FEWEST, LITERAL = 4, 3
 #: Share of a question's windows that a document must hold.
 SHARE = 0.5
@@ -76,6 +77,20 @@ def _windows(tokens: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarra
     return keys[keep], first[keep]
 
 
+def _told_windows(tokens: np.ndarray, values: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """A document's template windows.
+
+    The first word of a question is always a plain word there. In a document, the text before can make it look like a name
+    or a unit, so a window that starts with one is also given with that word as it is.
+    """
+    keys, first = _windows(tokens, rows, size)
+    seeming = (tokens == _NAME) | (tokens == _UNIT)
+    plain, at = T.window_hashes(tokens, rows, size, np.where(seeming, values, tokens))
+    literal = np.concatenate([[0], np.cumsum(tokens > _NAME)])
+    keep = seeming[at] & (literal[at + size] - literal[at] + 1 >= min(LITERAL, size))
+    return np.concatenate([keys, plain[keep]]), np.concatenate([first, at[keep]])
+
+
 class _Questions:
     """The windows of some benchmark texts, sorted by hash."""
 
@@ -87,17 +102,19 @@ class _Questions:
         self.ids, self.begin = np.array(ids, dtype=np.int64), np.cumsum(count) - count
         found = []
         for size in np.unique(np.minimum(count[count >= FEWEST], WINDOW)).tolist():
-            keys, first = _windows(tokens, row, size)
-            right = count[row[first]] == size if size < WINDOW else np.ones(len(first), dtype=bool)
-            found.append((size, keys[right], first[right], row[first[right]]))
+            for exact in (False, True):
+                keys, first = T.window_hashes(self.values, row, size) if exact else _windows(tokens, row, size)
+                right = count[row[first]] == size if size < WINDOW else np.ones(len(first), dtype=bool)
+                found.append((exact, size, keys[right], first[right], row[first[right]]))
         self.sizes = []
-        self.total = np.zeros(len(ids), dtype=np.int64)
-        for size, keys, first, item in found:
+        #: Windows of each question, by whether they are of its plain words.
+        self.total = {exact: np.zeros(len(ids), dtype=np.int64) for exact in (False, True)}
+        for exact, size, keys, first, item in found:
             order = np.argsort(keys, kind="stable")
             likely = np.zeros(1 << 20, dtype=bool)
             likely[(keys >> np.uint64(44)).astype(np.int64)] = True
-            self.sizes.append((size, keys[order], first[order], item[order], likely))
-            self.total += np.bincount(item, minlength=len(ids))
+            self.sizes.append((exact, size, keys[order], first[order], item[order], likely))
+            self.total[exact] += np.bincount(item, minlength=len(ids))
 
 
 def _consistent(asked: np.ndarray, told: np.ndarray) -> bool:
@@ -109,9 +126,9 @@ def _find(questions: _Questions, share: float) -> Callable[[Iterable[pa.RecordBa
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in T.blocks(batches, "text"):
             tokens, values, row = template(*T.text_bytes(block.column("text")))
-            out = []
-            for size, keys, place, item, likely in questions.sizes:
-                mine, first = _windows(tokens, row, size)
+            out: dict[tuple[int, int], float] = {}
+            for exact, size, keys, place, item, likely in questions.sizes:
+                mine, first = T.window_hashes(values, row, size) if exact else _told_windows(tokens, values, row, size)
                 maybe = np.flatnonzero(likely[(mine >> np.uint64(44)).astype(np.int64)])
                 lo, hi = (np.searchsorted(keys, mine[maybe], side) for side in ("left", "right"))
                 hit = T.ranges(lo, hi - lo)
@@ -121,7 +138,12 @@ def _find(questions: _Questions, share: float) -> Callable[[Iterable[pa.RecordBa
                 cuts = np.flatnonzero(np.diff(pair[order])) + 1
                 for some in np.split(order, cuts) if len(order) else []:
                     q, own = item[hit[some[0]]], np.unique(place[hit[some]])
-                    if len(own) < share * questions.total[q]:
+                    total, pair_of = int(questions.total[exact][q]), (int(row[at[some[0]]]), int(questions.ids[q]))
+                    if exact:
+                        if len(own) == total:
+                            out[pair_of] = 1.0
+                        continue
+                    if len(own) < share * total:
                         continue
                     slots = np.unique((place[hit[some]][:, None] + np.arange(size)) << 32 | at[some][:, None] + np.arange(size))
                     asked, told = slots >> 32, slots & 0xFFFFFFFF
@@ -129,8 +151,8 @@ def _find(questions: _Questions, share: float) -> Callable[[Iterable[pa.RecordBa
                     # A document may hold a question twice with other values: one consistent copy is enough.
                     copy = told - asked
                     if not len(copy) or any(_consistent(questions.values[asked[copy == c]], values[told[copy == c]]) for c in np.unique(copy)):
-                        out.append((int(row[at[some[0]]]), int(questions.ids[q]), len(own) / int(questions.total[q])))
-            rows, items, shares = zip(*out) if out else ([], [], [])
+                        out[pair_of] = max(len(own) / total, out.get(pair_of, 0.0))
+            rows, items, shares = zip(*((*k, v) for k, v in out.items())) if out else ([], [], [])
             docs = block.column("doc_id").take(pa.array(rows, pa.int64()))
             yield pa.RecordBatch.from_arrays([docs, pa.array(items, pa.int64()), pa.array(shares, pa.float64())], ["doc_id", "item_id", "share"])
 

@@ -136,12 +136,15 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[head], which
 
 
-def window_hashes(hashes: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """``(hashes, first word)`` of every run of ``size`` consecutive words within one row."""
+def window_hashes(hashes: np.ndarray, rows: np.ndarray, size: int, lead: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """``(hashes, first word)`` of every run of ``size`` consecutive words within one row.
+
+    With ``lead``, a window's first word has its hash from there.
+    """
     n = len(hashes) - size + 1
     if n <= 0:
         return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
-    out = hashes[:n].copy()
+    out = (hashes if lead is None else lead)[:n].copy()
     for k in range(1, size):
         out *= np.uint64(_P)
         out += hashes[k : k + n]

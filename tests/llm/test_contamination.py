@@ -33,6 +33,20 @@ def test_questions_are_found_with_other_values(spark, monkeypatch):
     assert find_questions(df.limit(0), bench).collect() == [] and find_questions(df, bench.limit(0)).collect() == []
 
 
+def test_short_questions(spark):
+    docs = {
+        1: FILL + "What is 12 + 45?",
+        2: "so we come to this What is the capital of France",
+        3: "so we come to this What is the capital of Spain",
+        4: FILL + "Madrid is the capital of Spain, and 12 is not 45.",
+        5: "after 12 Days of rain fall here",
+        6: "What is 13 + 45?",
+    }
+    items = {1: "What is 12 + 45?", 2: "What is the capital of France?", 3: "Days of rain fall here"}
+    df, bench = spark.createDataFrame(list(docs.items()), "doc_id long, text string"), spark.createDataFrame(list(items.items()), "item_id long, text string")
+    assert sorted(tuple(r) for r in find_questions(df, bench).collect()) == [(1, 1, 1.0), (2, 2, 1.0), (3, 2, 1.0), (5, 3, 1.0)]
+
+
 def test_whole_passages_in_the_corpus(spark, sf001):
     items = {r.item_id: r.text for r in spark.read.parquet(f"{sf001}/benchmark.parquet").collect()}
     docs = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
