@@ -1,7 +1,8 @@
 """Near-duplicate documents by consistent weighted sampling.
 
-A document is the weighted set of its five-word shingles, weighted by term frequency times inverse
-document frequency. Improved consistent weighted sampling draws shingles so that two documents draw the
+A document is the weighted set of its five-word shingles, weighted by term frequency times a flattened
+inverse document frequency. Where many documents share a text, its shingles are common and those of each copy's
+edits are rare; with nearly equal weights, the edits do not outweigh what the copies share. Improved consistent weighted sampling draws shingles so that two documents draw the
 same one with a probability equal to their weighted Jaccard similarity. Bands of draws find candidates,
 and the exact weighted similarity confirms them.
 
@@ -24,6 +25,8 @@ from kegstack.llm.similar import similar_groups
 
 WORDS = 5
 BANDS, PER_BAND = 10, 3
+#: How much more the rarest shingle weighs than one that every document holds.
+RARE = 0.1
 _BUCKETS, _SLICE = 1 << 20, 1 << 12
 _CHUNK = 1 << 15
 
@@ -71,13 +74,17 @@ def _add_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def inverse_frequencies(docs: DataFrame) -> np.ndarray:
-    """``ln(1 + documents / documents with the bucket)`` of each of the 2^20 hash buckets."""
+    """A weight from 1 to ``1 + RARE`` for each of the 2^20 hash buckets.
+
+    It grows with ``ln(documents / documents with the bucket)``.
+    """
     kind = "slice int, counts binary"
     rows = docs.select("text").mapInArrow(_count_buckets, kind).repartition("slice").mapInArrow(_add_slices, kind).collect()  # 8 MB at any size
     counts = np.zeros((_BUCKETS // _SLICE, _SLICE), dtype=np.int64)
     for r in rows:
         counts[r["slice"]] = np.frombuffer(r["counts"], dtype=np.int64)
-    return np.log1p(docs.count() / np.maximum(counts.ravel(), 1)).astype(np.float32)
+    n = max(docs.count(), 2)
+    return (1 + RARE * np.log(n / np.maximum(counts.ravel(), 1)) / np.log(n)).astype(np.float32)
 
 
 def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -41,6 +41,18 @@ def test_copies_join_and_other_documents_do_not(spark):
     assert near_duplicates(df.limit(0)).collect() == []
 
 
+def test_near_copies_in_a_third_of_all_documents(spark):
+    rng = random.Random(12)
+    text = [f"word{i}" for i in range(300)]
+    texts = {}
+    for doc in range(300):
+        texts[doc] = list(text) if doc % 3 == 0 else [f"own{doc}x{i}" for i in range(60)]
+        for part in range(3 if doc % 3 == 0 and doc else 0):  # three edits change 15 shingles
+            texts[doc][100 * part + rng.randrange(10, 90)] = f"edit{doc}x{part}"
+    df = spark.createDataFrame([(d, " ".join(t)) for d, t in texts.items()], "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicates(df).collect()} == {d: 0 if d % 3 == 0 else d for d in texts}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(1000, 1400)] + [(5, i) for i in range(10, 500)] + [(7, 7), (600, 601), (601, 600)]
     got = {r.item: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
