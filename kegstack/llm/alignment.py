@@ -15,6 +15,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from kegstack.llm.packing import byte_bpe
 from kegstack.session import fresh_dir
 
 #: A worker remembers so many chunks at most, and none over so many characters.
-REMEMBERED, LONGEST = 1 << 19, 48
+REMEMBERED, LONGEST = 3 << 18, 48
 
 # A blank behind a visible character starts a chunk.
 _BORDER = re.compile(r"(?<=\S) ")
@@ -42,7 +43,7 @@ def chunks(text: str) -> list[str]:
 
 def groups(a_ends: list[int], b_ends: list[int]) -> list[tuple[int, int, int, int]]:
     """``(a from, a to, b from, b to)``: the tokens between offsets at which both tokenizers end one."""
-    a_at, b_at = ({end: i for i, end in enumerate(ends, 1)} for ends in (a_ends, b_ends))
+    a_at, b_at = dict(zip(a_ends, range(1, len(a_ends) + 1))), dict(zip(b_ends, range(1, len(b_ends) + 1)))
     out, a, b = [], 0, 0
     for end in sorted(a_at.keys() & b_at.keys()):
         out.append((a, a_at[end], b, b_at[end]))
@@ -75,32 +76,36 @@ class Aligner:
             raise ValueError("the piece model must not have pieces that run into a following blank")
         self.blank = self.b.piece_to_id("▁")
         self.b_bytes = [bytes([int(n[3:5], 16)]) if self.b.is_byte(i) else n.replace("▁", " ").encode() for i, n in zip(ids, names)]
+        self.b_length = [len(b) for b in self.b_bytes].__getitem__
+        # Byte-level BPE gives back every text, so the lengths of its tokens tell all.
+        self.a_length = [len(self.a.decode_single_token_bytes(i)) for i in range(self.a.max_token_value + 1)].__getitem__
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.spelled: list[str] = []
-        self.sizes: list[tuple[int, int, int, int, int]] = []
-        self.pairs = array("q")
+        self.sizes, self.pairs = array("q"), array("q")
 
     def _learn(self, new: list[str]) -> list[int]:
         """Align chunks and return their numbers; one that a tokenizer does not give back has no groups."""
-        first = len(self.spelled)
+        first, pairs = len(self.spelled), self.pairs
         for chunk, b in zip(new, self.b.encode(new, num_threads=1)):
             full = " " + chunk
-            a, b = self.a.encode_ordinary(full), b or [self.blank]
-            a_parts, b_parts = self.a.decode_tokens_bytes(a), [self.b_bytes[i] for i in b]
-            whole, begin = full.encode(), len(self.pairs)
-            if b"".join(a_parts) != whole or b"".join(b_parts) != whole:
-                self.spelled.append("")
-                self.sizes.append((0, 0, 0, 0, begin))
-                continue
-            a_ends, b_ends = _ends(a_parts), _ends(b_parts)
-            found = groups(a_ends, b_ends)
-            for group in found:
-                self.pairs.extend(a[i] << 32 | b[j] for i, j in links(a_ends, b_ends, group))
-            self.spelled.append(";".join(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}" for i, k, j, m in found))
-            self.sizes.append((len(a), len(b), len(found), len(self.pairs) - begin, begin))
+            a, b, begin = self.a.encode_ordinary(full), b or [self.blank], len(pairs)
+            a_ends = list(accumulate(map(self.a_length, a)))
+            b_ends = list(accumulate(map(self.b_length, b)))
+            parts = []
+            if b"".join(map(self.b_bytes.__getitem__, b)) == full.encode() and a_ends[-1] == b_ends[-1]:
+                for group in groups(a_ends, b_ends):
+                    i, i_stop, j, j_stop = group
+                    if i_stop - i == 1 == j_stop - j:
+                        parts.append(f"{a[i]}|{b[j]}")
+                        pairs.append(a[i] << 32 | b[j])
+                    else:
+                        parts.append(f"{','.join(map(str, a[i:i_stop]))}|{','.join(map(str, b[j:j_stop]))}")
+                        pairs.extend([a[x] << 32 | b[y] for x, y in links(a_ends, b_ends, group)])
+            self.spelled.append(";".join(parts))
+            self.sizes.extend((len(a), len(b), len(parts), len(pairs) - begin, begin))
         return list(range(first, len(self.spelled)))
 
     def numbers(self, text: str) -> list[int]:
@@ -113,14 +118,6 @@ class Aligner:
         return [own[c] if c in own else known[c] for c in parts] if own else [known[c] for c in parts]
 
 
-def _ends(parts: list[bytes]) -> list[int]:
-    out, at = [], 0
-    for part in parts:
-        at += len(part)
-        out.append(at)
-    return out
-
-
 _ALIGNERS: dict[tuple[str, bytes], Aligner] = {}
 _SIZES = ("n_a", "n_b", "n_groups", "n_links")
 _PAIR = pa.struct([("a", pa.int32()), ("b", pa.int32()), ("n", pa.int32())])
@@ -146,10 +143,9 @@ def _align(byte_tokenizer: str, piece_model: bytes) -> Callable[[Iterable[pa.Rec
             counts = np.fromiter(map(len, numbers), np.int64, n)
             flat = np.fromiter((c for own in numbers for c in own), np.int64, int(counts.sum()))
             rows = np.repeat(np.arange(n), counts)
-            chunk, at = np.unique(flat, return_inverse=True)
-            sizes = np.array([aligner.sizes[c] for c in chunk.tolist()], dtype=np.int64).reshape(-1, 5)
-            totals = [pa.array(np.bincount(rows, weights=sizes[at, i], minlength=n).astype(np.int64)) for i in range(4)]
-            yield pa.RecordBatch.from_arrays([block.column("doc_id"), *totals, pa.array(digests), _linked(aligner, n, rows, sizes[at])], ["doc_id", *_SIZES, "groups_sha256", "pairs"])
+            sizes = np.frombuffer(aligner.sizes, dtype=np.int64).reshape(-1, 5)[flat] if len(flat) else np.zeros((0, 5), np.int64)
+            totals = [pa.array(np.bincount(rows, weights=sizes[:, i], minlength=n).astype(np.int64)) for i in range(4)]
+            yield pa.RecordBatch.from_arrays([block.column("doc_id"), *totals, pa.array(digests), _linked(aligner, n, rows, sizes)], ["doc_id", *_SIZES, "groups_sha256", "pairs"])
 
     return align
 
