@@ -15,6 +15,30 @@ def one_line(col: Column | str) -> Column:
     return F.translate(_c(col), "\r\n", "  ")
 
 
+#: Strict JSON: no single quotes, no NaN.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_json(text: Column | str) -> Column:
+    """Whether a text is one JSON value and nothing else, of any size and with repeated keys.
+
+    Spark's parser stops behind the first value. As a field's value and as an array's element, only a single
+    whole value leaves the text around it valid.
+    """
+    ok = F.lit(True)
+    for before, after in (('{"v":', "}"), ('{"v":[', "]}")):
+        wrapped = F.concat(F.lit(before), _c(text), F.lit(after))
+        ok &= F.from_json(wrapped, "v string, _corrupt_record string", STRICT_JSON)["_corrupt_record"].isNull()
+    return _c(text).isNotNull() & ~F.regexp_like(_c(text), F.lit(r"^\s*$")) & ok
+
+
+def quote_numbers(text: Column | str) -> Column:
+    """Turn numbers that parsing would spell anew, such as ``1.50`` or ``1e3``, into strings spelled the same."""
+    string, number = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"', r"(-0|-?[0-9]++[.eE][0-9.eE+-]*+)"
+    quoted = F.regexp_replace(_c(text), f"(?s){string}|{number}", '"$1$2"')
+    return F.when(F.regexp_like(_c(text), F.lit(rf"[:\[,]\s*{number}")), quoted).otherwise(_c(text))
+
+
 def trim_spaces(col: Column | str) -> Column:
     """Strip U+0020 at both ends only; tabs, newlines and no-break spaces stay."""
     return F.trim(_c(col))

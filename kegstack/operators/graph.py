@@ -59,29 +59,45 @@ def upstream_closure(edges: DataFrame) -> DataFrame:
     return known
 
 
+def components(links: DataFrame) -> DataFrame:
+    """``(item, root)`` for every item that occurs in a link ``(a, b)``; the root is its component's least item.
+
+    Alternates two steps until nothing changes: every item passes its least neighbour on to its
+    greater neighbours, then to its smaller ones. Long chains shrink to stars in a number of rounds that grows
+    with the logarithm of their length, and no step gathers an item's neighbours in one place. Each round is checkpointed.
+    """
+    work_root(links.sparkSession)
+
+    def tidy(edges: DataFrame) -> DataFrame:
+        return edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct()
+
+    edges = tidy(links).checkpoint()
+    state = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+        edges = tidy(both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")))
+        least = edges.groupBy("a").agg(F.min("b").alias("m"))
+        down = edges.join(least, "a")
+        edges = tidy(down.select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(down.select("a", F.col("m").alias("b")))).checkpoint()
+        now = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+        if now == state:
+            break
+        state = now
+    roots = edges.select(F.col("b").alias("item")).distinct()
+    return edges.select(F.col("a").alias("item"), F.col("b").alias("root")).unionByName(roots.select("item", F.col("item").alias("root")))
+
+
 def connected_components(links: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
-    """Label every node of a node-key bipartite graph with the least node of its component.
+    """Label every node of a node-key graph with the least node of its component.
 
-    ``links`` has one row per (node, key): nodes sharing a key are connected, and
-    connection is transitive. Labels spread by alternating min-aggregations over
-    keys and nodes until no label changes; a hot key is reduced map-side, so no
-    task ever gathers all nodes of a key. Returns ``(node, component)``.
+    ``links`` has one row per (node, key): nodes sharing a key are connected, and connection is
+    transitive. A key links each of its nodes with its least one, so a hot key never
+    makes pairs of all its nodes. Returns ``(node, component)``.
     """
     work_root(links.sparkSession)
     pairs = links.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct().checkpoint(eager=True)
-    labels = pairs.select("n").distinct().withColumn("c", F.col("n"))
-    step = 0
-    while True:
-        step += 1
-        key_label = pairs.join(labels, "n").groupBy("k").agg(F.min("c").alias("kc"))
-        new = (
-            pairs.join(key_label, "k")
-            .groupBy("n")
-            .agg(F.min("kc").alias("nc"))
-            .join(labels, "n")
-            .select("n", F.least("c", "nc").alias("c"), (F.col("nc") < F.col("c")).alias("moved"))
-        )
-        new = new.checkpoint(eager=True)
-        if new.filter("moved").limit(1).count() == 0:
-            return new.select(F.col("n").alias(node), F.col("c").alias("component"))
-        labels = new.select("n", "c")
+    least = pairs.groupBy("k").agg(F.min("n").alias("b"))
+    found = components(pairs.join(least, "k").select(F.col("n").alias("a"), "b"))
+    nodes = pairs.select("n").distinct()
+    return nodes.join(found, F.col("n") == F.col("item"), "left").select(F.col("n").alias(node), F.coalesce("root", "n").alias("component"))

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from kegstack.functions.text import one_line, trim_spaces
+from kegstack.functions.text import is_json, one_line, trim_spaces
 from kegstack.operators import ingest as ops
-from kegstack.schema import LISTING_FIELDS, RAW_RECORD
-from kegstack.sources.pages import is_corrupt_row, record_array, records_from_bodies
+from kegstack.schema import LISTING_FIELDS
+from kegstack.sources.fields import field_types
+from kegstack.sources.pages import parse_records, record_array, records_from_bodies
 from kegstack.sources.tables import load
 
 
@@ -120,10 +120,7 @@ def corrupt_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = texts.select(
         "*",
         F.from_json("_t", "array<struct<id:string>>").alias("_p"),
-        # As one field's value any JSON text is accepted, of any size and with repeated keys.
-        F.from_json(F.concat(F.lit('{"v":'), "_t", F.lit("}")), "v string, _corrupt_record string")["_corrupt_record"]
-        .isNotNull()
-        .alias("_invalid"),
+        (~is_json("_t")).alias("_invalid"),
     )
     blank = F.col("_t").isNull() | F.regexp_like(F.col("_t"), F.lit(r"^\s*$"))
     objects = F.col("_p").isNotNull() & F.forall("_p", lambda x: x.isNotNull())
@@ -161,8 +158,7 @@ def _latest_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     reqs = ops.requests(
         fetch.select("run_id", "attempt", "page", "body").join(ops.highest_attempts(meta), ["run_id", "attempt"], "left_semi")
     )
-    recs = records_from_bodies(reqs, keep=("run_id", "attempt", "page"))
-    return recs.filter(~is_corrupt_row())
+    return records_from_bodies(reqs, keep=("run_id", "attempt", "page"), good_only=True)
 
 
 def total_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,8 +206,7 @@ def worker_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
     )
     text = one_line("body")
-    items = record_array(text, F.from_json(text, T.ArrayType(RAW_RECORD)))
-    good = F.filter(items, lambda r: r.isNotNull() & ~_all_null(r))
+    good = F.filter(record_array(text, parse_records(text)), lambda r: r.isNotNull())
     records = F.when(ops.is_ok("status"), F.size(good)).otherwise(F.lit(0))
     return reqs.groupBy("run_id", "attempt", "worker").agg(
         F.count(F.lit(1)).alias("pages"),
@@ -222,13 +217,6 @@ def worker_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _all_null(r):
-    cond = F.lit(True)
-    for f in LISTING_FIELDS:
-        cond = cond & r.getField(f).isNull()
-    return cond
-
-
 def fetch_latency_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50, p95 and p99 reply times per run and worker (mergeable sketch, one shuffle)."""
     rows = load(spark, tables_dir, "fetch_pages").filter(F.col("elapsed_ms").isNotNull())
@@ -260,7 +248,7 @@ def resume_gaps(spark: SparkSession, tables_dir: str, run_id: int | None = None)
 def landed_run_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines, records, bytes and distinct ids that each run lands, to spot shrinking or inflated runs."""
     pages = landed_pages(spark, tables_dir).select("run_id", F.coalesce("body", F.lit("")).alias("text"))
-    items = record_array(F.col("text"), F.from_json("text", T.ArrayType(RAW_RECORD)))
+    items = record_array(F.col("text"), parse_records(F.col("text")))
     good = pages.select("run_id", "text", F.filter(items, lambda r: r.isNotNull()).alias("records"))
     sizes = good.groupBy("run_id").agg(
         F.count("*").alias("lines"), F.sum(F.size("records")).alias("records"), F.sum(F.octet_length("text")).alias("bytes")
@@ -271,3 +259,10 @@ def landed_run_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     runs = load(spark, tables_dir, "meta_replies").select("run_id").distinct()
     joined = runs.join(sizes, "run_id", "left").join(ids, "run_id", "left")
     return joined.select("run_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("lines", "records", "bytes", "distinct_ids")])
+
+
+def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, the fields of all served records and their JSON types, to notice new, renamed, dropped or retyped ones."""
+    served = load(spark, tables_dir, "fetch_pages").filter(ops.is_ok("status"))
+    found = field_types(ops.requests(served.select(*ops.REQUEST_KEY, "body")))
+    return found.withColumn("known", F.col("field").isin(*LISTING_FIELDS))

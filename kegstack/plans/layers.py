@@ -16,6 +16,8 @@ new folder under the session's work root, so reruns never see each other.
 from __future__ import annotations
 
 import dataclasses
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ from kegstack import __version__
 from kegstack.operators import clean as clean_ops
 from kegstack.operators import edits as edit_ops
 from kegstack.operators import reports as report_ops
+from kegstack.operators.purge import purge_records
 from kegstack.plans.ingest import ingest_resume, kept_requests, landed_pages, resume_gaps
 from kegstack.plans.listings import (
     landed_latest_per_id,
@@ -31,6 +34,7 @@ from kegstack.plans.listings import (
     quarantine_reasons,
     run_snapshots,
     run_times,
+    silver_rows,
 )
 from kegstack.schema import CLEAN_RECORD, VALUE_FIELDS
 from kegstack.session import fresh_dir, fresh_namespace
@@ -122,21 +126,24 @@ def clean_listings(spark: SparkSession, path: str) -> DataFrame:
     return clean_ops.dedup_by_key(clean_ops.clean_records(records), ["id"])
 
 
-def clean(spark: SparkSession, settings: Settings) -> bool:
-    """Publish the clean table from every landed line; False when there was nothing to publish."""
+def clean(spark: SparkSession, settings: Settings, allow_empty: bool = False) -> bool:
+    """Publish the clean table from every landed line; False when there was nothing to publish.
+
+    With ``allow_empty``, no rows empty the table.
+    """
     rows = clean_listings(spark, landing_path(spark, settings))
     tables.ensure_namespace(spark, settings.namespace, f"{settings.root}/catalog")
     tables.ensure_table(
         spark, settings.clean_name, CLEAN_RECORD, f"{settings.root}/clean/{settings.clean_table}", settings.version
     )
     made_from, _ = tables.version(spark, settings.landing_table)
-    return tables.publish(spark, rows, settings.clean_name, sort_by=["country"], made_from=made_from)
+    return tables.publish(spark, rows, settings.clean_name, sort_by=["country"], allow_empty=allow_empty, made_from=made_from)
 
 
 # Reports
 
 
-def report(spark: SparkSession, settings: Settings) -> None:
+def report(spark: SparkSession, settings: Settings, allow_empty: bool = False) -> None:
     """Publish one table per report from one read of the clean table (which must exist)."""
     rows = tables.read_table(spark, settings.clean_name)
     reports = dict(settings.reports)
@@ -146,7 +153,7 @@ def report(spark: SparkSession, settings: Settings) -> None:
         table = settings.report_name(name)
         schema = df.schema
         tables.ensure_table(spark, table, schema, f"{settings.root}/reports/{settings.report_prefix}_{name}", settings.version)
-        tables.publish(spark, df, table, made_from=made_from)
+        tables.publish(spark, df, table, allow_empty=allow_empty, made_from=made_from)
 
 
 def read_reports(spark: SparkSession, settings: Settings) -> DataFrame:
@@ -176,22 +183,49 @@ def _done(spark: SparkSession, settings: Settings, run_id: int, layer: str) -> b
     return all(tables.version(spark, name)[1] == current for name in made)
 
 
-def run_layer(spark: SparkSession, settings: Settings, layer: str, run_id: int | None = None) -> None:
-    """Run one named layer ('landing', 'cleaning', 'reports') or 'all' three in order."""
+def datasets(settings: Settings, layer: str) -> tuple[list[str], list[str]]:
+    """The names of the datasets that a layer reads and writes."""
+    reports = [name for name, _ in settings.reports]
+    return {"landing": (["source"], ["landed"]), "cleaning": (["landed"], ["clean"]), "reports": (["clean"], reports)}[layer]
+
+
+@contextmanager
+def job_properties(spark: SparkSession, layer: str, settings: Settings, run_id: int | None) -> Iterator[None]:
+    """Spark jobs started inside carry the run, the layer and its datasets, so event logs tell the lineage."""
+    inputs, outputs = datasets(settings, layer)
+    told = {
+        "spark.job.description": f"{layer} of run {run_id}" if run_id is not None else layer,
+        "run.id": None if run_id is None else str(run_id),
+        "lineage.inputs": ",".join(inputs),
+        "lineage.outputs": ",".join(outputs),
+    }
+    context = spark.sparkContext
+    before = {key: context.getLocalProperty(key) for key in told}
+    try:
+        for key, value in told.items():
+            context.setLocalProperty(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            context.setLocalProperty(key, value)
+
+
+def run_layer(spark: SparkSession, settings: Settings, layer: str, run_id: int | None = None) -> bool:
+    """Run one named layer ('landing', 'cleaning', 'reports') or 'all' three in order.
+
+    Returns False if the (last) layer had nothing to publish.
+    """
     if layer == "all":
-        for name in LAYERS:
-            run_layer(spark, settings, name, run_id)
-        return
+        return [run_layer(spark, settings, name, run_id) for name in LAYERS][-1]
     if layer not in LAYERS:
         raise ValueError(f"unknown layer {layer!r}; use one of {LAYERS} or 'all'")
-    if layer == "landing":
-        if run_id is None:
-            raise ValueError("the landing layer needs a run_id")
-        land(spark, settings, run_id)
-    elif layer == "cleaning":
-        clean(spark, settings)
-    else:
-        report(spark, settings)
+    if layer == "landing" and run_id is None:
+        raise ValueError("the landing layer needs a run_id")
+    with job_properties(spark, layer, settings, run_id):
+        if layer == "cleaning":
+            return clean(spark, settings)
+        land(spark, settings, run_id) if layer == "landing" else report(spark, settings)
+        return True
 
 
 def refresh(spark: SparkSession, settings: Settings, run_id: int) -> None:
@@ -343,12 +377,13 @@ def layer_entry(
 
 
 def table_create(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create the clean table (absent), create it again (no change); its columns in order."""
+    """Create the clean table from the cleaned rows' schema, create it again (no change); its columns in order."""
     s = new_settings(spark, tables_dir, "create")
+    schema = silver_rows(spark, tables_dir).schema
     tables.ensure_namespace(spark, s.namespace, f"{s.root}/catalog")
     loc = f"{s.root}/clean/{s.clean_table}"
-    tables.ensure_table(spark, s.clean_name, CLEAN_RECORD, loc, s.version)
-    tables.ensure_table(spark, s.clean_name, CLEAN_RECORD, f"{loc}-other", "other")
+    tables.ensure_table(spark, s.clean_name, schema, loc, s.version)
+    tables.ensure_table(spark, s.clean_name, schema, f"{loc}-other", "other")
     return tables.columns(spark, s.clean_name)
 
 
@@ -537,6 +572,68 @@ def edits_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_table(spark, s.clean_name)
 
 
+def land_traced(spark: SparkSession, settings: Settings, pages: DataFrame, replace: bool) -> None:
+    """Land pages as raw lines, and keep a list of where each line came from.
+
+    The table ``landed_pages`` has every column of ``pages`` but the ``body``, of which it keeps the SHA-256. Lines
+    themselves stay as the source served them.
+    """
+    _prepare(spark, settings)
+    landing.land_lines(spark, pages.select("body"), settings.landing_table, settings.landing_root, replace)
+    origin = pages.withColumn("body_sha256", F.sha2("body", 256)).drop("body")
+    name = f"{settings.landing_namespace}.landed_pages"
+    tables.ensure_table(spark, name, origin.schema, f"{settings.root}/landing/pages", settings.version)
+    if replace or tables.read_table(spark, name).isEmpty():
+        tables.publish(spark, origin, name, allow_empty=True)
+    else:
+        origin.write.insertInto(name)
+
+
+def read_traced(spark: SparkSession, settings: Settings) -> DataFrame:
+    """The landed lines with where they came from: the pages that :func:`land_traced` was given, as they lie in storage."""
+    lines = read_landed_lines(spark, settings).select(F.sha2("body", 256).alias("body_sha256"), "body").dropDuplicates(["body_sha256"])
+    origin = tables.read_table(spark, f"{settings.landing_namespace}.landed_pages").join(lines, "body_sha256", "left")
+    return origin.filter("body IS NOT NULL OR body_sha256 IS NULL").drop("body_sha256")  # a missing body lies there as an empty line
+
+
+def bronze_refresh(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
+    """Land one run's pages in place of all landed data (or those of every run, if None), and read them back."""
+    s = new_settings(spark, tables_dir, "bronze")
+    land_traced(spark, s, landed_pages(spark, tables_dir, run_id), replace=True)
+    return read_traced(spark, s).select("run_id", "page", "worker", "body")
+
+
+def resume_refresh(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
+    """Land stopped runs from all their attempts, publish the pages that no attempt fetched as ``landing_gaps``, read the lines back."""
+    s = new_settings(spark, tables_dir, "resume")
+    land_traced(spark, s, ingest_resume(spark, tables_dir, run_id), replace=True)
+    gaps, name = resume_gaps(spark, tables_dir, run_id), f"{s.landing_namespace}.landing_gaps"
+    tables.ensure_table(spark, name, gaps.schema, f"{s.root}/landing/gaps", s.version)
+    tables.publish(spark, gaps, name, allow_empty=True)
+    return read_traced(spark, s).select("run_id", "page", "attempt", "body")
+
+
+def purge(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Take listings that the change feed has deleted out of the traced landed lines, then rebuild the clean table and the reports.
+
+    Returns ``run_id, page, removed, kept``. Landed data changes only once all lines are rewritten.
+    """
+    feed = edit_ops.normalize_edits(load(spark, settings.tables_dir, "listing_edits"))
+    deleted = edit_ops.latest_edits(feed, ()).filter(F.col("op") == "delete").select(F.col("listing_id").alias("id"))
+    purged = purge_records(read_traced(spark, settings), deleted, ("run_id", "page")).checkpoint()
+    land_traced(spark, settings, purged.select("run_id", "page", "worker", "body"), replace=True)
+    clean(spark, settings, allow_empty=True)
+    report(spark, settings, allow_empty=True)
+    return purged.select("run_id", "page", "removed", "kept")
+
+
+def purge_deleted_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every run landed and cleaned, then purged of deleted listings; records removed and kept per landed page."""
+    s = new_settings(spark, tables_dir, "purge")
+    land_traced(spark, s, landed_pages(spark, tables_dir), replace=True)
+    return purge(spark, s)
+
+
 def resume_run(spark: SparkSession, settings: Settings, run_id: int) -> DataFrame:
     """Land a stopped run from all its attempts (latest successful reply per page); return the gap report."""
     pages = ingest_resume(spark, settings.tables_dir, run_id).select("body")

@@ -49,12 +49,17 @@ def run_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.dedup_by_key(landed_clean(spark, tables_dir).drop("page"), ["run_id", "id"])
 
 
-def landed_latest_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per id from all runs, taken from the newest run holding it, then the highest page."""
+def latest_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each id's record from the newest run holding it, then the highest page, with all fields and its ``run_id``."""
     rows = landed_clean(spark, tables_dir).join(run_times(spark, tables_dir), "run_id", "left")
     rows = rows.withColumn("_newest", -F.unix_micros("run_at")).withColumn("_page", -F.col("page"))
     best = clean.dedup_by_key(rows.drop("run_at", "page"), ["id"], order_by=["_newest", "_page", *VALUE_FIELDS])
-    return best.select(
+    return best.drop("_newest", "_page")
+
+
+def landed_latest_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per id from all runs, taken from the newest run holding it, then the highest page."""
+    return latest_records(spark, tables_dir).select(
         "id", "run_id", "name", "brewery_type", "address_1", "city", "state_province", "postal_code",
         "country", "longitude", "latitude", "phone", "website_url",
     )

@@ -13,7 +13,7 @@ class OwnFolders:
         self._made: set[str] = set()
 
     def made(self, path: str) -> str:
-        """Remember a new folder that this job is about to write."""
+        """Remember a new folder that this job writes."""
         self._made.add(path)
         return path
 

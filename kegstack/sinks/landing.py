@@ -10,22 +10,32 @@ version, so earlier lines are never overwritten.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kegstack.sinks.tables import ensure_namespace, new_version, quote, table_location
+from kegstack.sinks.tables import ensure_namespace, new_version, quote, show_version, table_location
 
 
 def ensure_landing(spark: SparkSession, name: str, root: str) -> None:
     """Create the landing table if absent, with a first version that holds no lines."""
+    if not spark.catalog.tableExists(name):
+        show_landed(spark, name, write_landed(spark, spark.createDataFrame([], "body string"), root))
+
+
+def write_landed(spark: SparkSession, lines: DataFrame, root: str, made_from: str = "") -> str:
+    """Write a ``body`` column as a new version of the landed lines and return its folder; readers still see the old one."""
+    target = f"{root.rstrip('/')}/{new_version(made_from)}"
+    lines.select(F.col("body").alias("value")).write.mode("errorifexists").text(target)
+    return target
+
+
+def show_landed(spark: SparkSession, name: str, folder: str) -> None:
+    """Point the landing table at a version, with one catalog update; create the table if absent."""
     if spark.catalog.tableExists(name):
-        return
-    ensure_namespace(spark, name.split(".")[0])
-    first = f"{root.rstrip('/')}/{new_version()}"
-    spark.createDataFrame([], "value string").write.text(first)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(name)} (value string) USING text LOCATION '{first}'")
+        show_version(spark, name, folder)
+    else:
+        ensure_namespace(spark, name.split(".")[0])
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(name)} (value string) USING text LOCATION '{folder}'")
 
 
 def landed_location(spark: SparkSession, name: str) -> str:
@@ -38,14 +48,11 @@ def land_lines(spark: SparkSession, lines: DataFrame, name: str, root: str, repl
 
     A new version's folder name ends in ``made_from``.
     """
-    ensure_landing(spark, name, root)
-    out = lines.select(F.col("body").alias("value"))
     if replace:
-        target = f"{root.rstrip('/')}/{new_version(made_from)}"
-        out.write.mode("errorifexists").text(target)
-        spark.sql(f"ALTER TABLE {quote(name)} SET LOCATION '{target}'")
-    else:
-        out.write.mode("append").text(landed_location(spark, name))
+        show_landed(spark, name, write_landed(spark, lines, root, made_from))
+        return
+    ensure_landing(spark, name, root)
+    lines.select(F.col("body").alias("value")).write.mode("append").text(landed_location(spark, name))
     spark.catalog.refreshTable(name)
 
 

@@ -98,6 +98,29 @@ def partition_columns(spark: SparkSession, name: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
 
 
+def _arranged(spark: SparkSession, df: DataFrame, name: str, sort_by: Iterable[str], distribute: bool) -> DataFrame:
+    """The table's columns of ``df``, dealt out by partition and ordered inside each file."""
+    parts = partition_columns(spark, name)
+    out = df.select(*[c.name for c in spark.catalog.listColumns(name)])
+    if parts and distribute:
+        out = out.repartition(*parts)
+    sort_cols = [*parts, *sort_by]
+    return out.sortWithinPartitions(*sort_cols) if sort_cols else out
+
+
+def write_version(spark: SparkSession, df: DataFrame, name: str, sort_by: Iterable[str] = (), made_from: str = "") -> str:
+    """Write rows as a new version of an unpartitioned table and return its folder; readers still see the old one."""
+    target = f"{table_root(spark, name)}/{new_version(made_from)}"
+    _arranged(spark, df, name, sort_by, False).write.mode("errorifexists").parquet(target)
+    return target
+
+
+def show_version(spark: SparkSession, name: str, folder: str) -> None:
+    """Point a table at one of its versions, with one catalog update."""
+    spark.sql(f"ALTER TABLE {quote(name)} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(name)
+
+
 def publish(
     spark: SparkSession,
     df: DataFrame,
@@ -117,21 +140,12 @@ def publish(
     becomes part of the new version's folder name, so the update that publishes rows also tells their origin.
     """
     parts = partition_columns(spark, name)
-    cols = [c.name for c in spark.catalog.listColumns(name)]
-    out = df.select(*cols)
-    if parts and distribute:
-        out = out.repartition(*parts)
-    sort_cols = [*parts, *sort_by]
-    if sort_cols:
-        out = out.sortWithinPartitions(*sort_cols)
     if parts:
-        return _overwrite_partitions(spark, out, name, parts)
-    target = f"{table_root(spark, name)}/{new_version(made_from)}"
-    out.write.mode("errorifexists").parquet(target)
+        return _overwrite_partitions(spark, _arranged(spark, df, name, sort_by, distribute), name, parts)
+    target = write_version(spark, df, name, sort_by, made_from)
     if not allow_empty and spark.read.parquet(target).limit(1).count() == 0:
         return False
-    spark.sql(f"ALTER TABLE {quote(name)} SET LOCATION '{target}'")
-    spark.catalog.refreshTable(name)
+    show_version(spark, name, target)
     return True
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kegstack.functions.text import is_json
+
 # The event fields the history queries use; anything else in a line is ignored.
 EVENT_SCHEMA = T.StructType(
     [
@@ -55,14 +57,11 @@ EVENT_SCHEMA = T.StructType(
 )
 
 
-_ANY_EVENT = "Event string, _corrupt_record string"
-
-
 def parse_events(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ("log_name", "line_no")) -> DataFrame:
     """Parse each line; ``valid`` is false for lines that are not JSON (a crashed log's last line)."""
     return lines.select(
         *keep,
-        (F.col(line).isNotNull() & F.from_json(line, _ANY_EVENT)["_corrupt_record"].isNull()).alias("valid"),
+        is_json(line).alias("valid"),
         F.from_json(F.col(line), EVENT_SCHEMA).alias("e"),
     )
 

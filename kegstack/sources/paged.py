@@ -75,7 +75,9 @@ class PagedReader(DataSourceReader):
             for w in range(min(self.workers, max(int(pages), 0)))
         ]
 
-    def read(self, partition: _WorkerPartition) -> Iterator[tuple]:
+    def read(self, partition: _WorkerPartition | None) -> Iterator[tuple]:
+        if partition is None:  # Spark's stand-in if there is nothing to fetch
+            return
         for page in range(partition.worker + 1, partition.pages + 1, self.workers):
             try:
                 status, body = self.transport.get(partition.run_id, page, self.per_page)
