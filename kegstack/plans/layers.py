@@ -39,6 +39,7 @@ from kegstack.plans.listings import (
 from kegstack.schema import CLEAN_RECORD, VALUE_FIELDS
 from kegstack.session import fresh_dir, fresh_namespace
 from kegstack.sinks import landing, tables
+from kegstack.sinks.buckets import ensure_buckets, merge_rows
 from kegstack.sources.pages import read_landed
 from kegstack.sources.tables import load
 
@@ -500,7 +501,7 @@ def merge_history(spark: SparkSession, settings: Settings, run_id: int) -> None:
 
     For each id in the run: no current version opens version 1; a current version
     with other values is closed at the run's time and the next version opens; equal
-    values change nothing. Runs are merged in time order, and merging a run again
+    values change nothing, and only buckets with a changed listing are rewritten. Runs are merged in time order, and merging a run again
     adds nothing, because its changes already are the current versions.
     """
     when = run_times(spark, settings.tables_dir).filter(F.col("run_id") == run_id)
@@ -517,13 +518,13 @@ def merge_history(spark: SparkSession, settings: Settings, run_id: int) -> None:
     )
     empty = spark.createDataFrame([], schema)
     tables.ensure_namespace(spark, settings.namespace, f"{settings.root}/catalog")
-    tables.ensure_table(spark, name, empty.schema, f"{settings.root}/history", settings.version)
+    ensure_buckets(spark, name, empty.schema, f"{settings.root}/history")
     hist = spark.table(name)
     cur = hist.filter("current").select("id", "version", "valid_from", F.struct(*VALUE_FIELDS).alias("_cv"))
     j = snap.join(cur, "id", "left")
     changed = j.filter(
         F.col("_cv").isNull() | (~F.col("_v").eqNullSafe(F.col("_cv")) & (F.col("_at") > F.col("valid_from")))
-    )
+    ).drop("_cv", "valid_from").checkpoint()
     opened = changed.select(
         "id",
         (F.coalesce(F.col("version"), F.lit(0)) + 1).cast("int").alias("version"),
@@ -533,14 +534,17 @@ def merge_history(spark: SparkSession, settings: Settings, run_id: int) -> None:
         *[F.col("_v").getField(c).alias(c) for c in VALUE_FIELDS],
     )
     closing = changed.filter(F.col("version").isNotNull()).select("id", "version", F.col("_at").alias("_end"))
-    kept = (
-        hist.join(closing, ["id", "version"], "left")
-        .withColumn("valid_to", F.coalesce(F.col("_end"), F.col("valid_to")))
-        .withColumn("current", F.col("current") & F.col("_end").isNull())
-        .drop("_end")
-    )
-    merged = kept.unionByName(opened).checkpoint(eager=True)
-    tables.publish(spark, merged, name)
+
+    def close_and_open(old: DataFrame) -> DataFrame:
+        kept = (
+            old.join(closing, ["id", "version"], "left")
+            .withColumn("valid_to", F.coalesce(F.col("_end"), F.col("valid_to")))
+            .withColumn("current", F.col("current") & F.col("_end").isNull())
+            .drop("_end")
+        )
+        return kept.unionByName(opened)
+
+    merge_rows(spark, name, changed, ["id"], close_and_open)
 
 
 def history_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,10 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kegstack.sinks.buckets import ensure_buckets, merge_rows
 from kegstack.sources.eventlog import epoch_ms, event_is, parse_events
-from kegstack.streaming.merge import current_or_empty, replace_rows
-
-_FACTS = "log_name string, job_id bigint, run_id bigint, started_at timestamp, has_start boolean, ended_at timestamp, result string, error string"
 
 
 def job_facts(lines: DataFrame) -> DataFrame:
@@ -76,8 +74,8 @@ def start_history_stream(
     """Merge each batch of log lines into the per-job facts table."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        new = job_facts(batch)
-        current = current_or_empty(spark, facts_table, spark.createDataFrame([], _FACTS))
-        replace_rows(spark, facts_table, combine(current.unionByName(new.select(*current.columns))), f"{root}/jobs")
+        new = combine(job_facts(batch))
+        ensure_buckets(spark, facts_table, new.schema, f"{root}/jobs")
+        merge_rows(spark, facts_table, new, ["log_name", "job_id"], lambda old: combine(old.unionByName(new)))
 
     return lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).start()
