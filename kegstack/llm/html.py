@@ -24,7 +24,7 @@ _BLOCK = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody tfoot thead tr ul".split()
 )
-_SKIP = frozenset("aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split())
+_SKIP = frozenset("aside button canvas dialog footer head iframe menu nav noscript object script select style svg template textarea title".split())
 _REGION = frozenset("article aside body div main section td".split())
 _ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
 #: Words in a class or id that mark page furniture.
@@ -57,7 +57,9 @@ class _Lines(HTMLParser):
         # Tag, whether it is left out, region, whether it is left out whatever its names, and its number if its names are furniture's.
         self.open: list[tuple[str, bool, int, bool, int]] = []
         self.wrappers, self.number = wrappers, 0
-        self.around: dict[str, list[list[int]]] = {"main": [], "article": []}  # furniture by name around each of them
+        self.places: dict[str, list[int]] = {}  # where in ``open`` each tag's elements stand
+        self.regions: list[int] = []  # and where regions do
+        self.around: dict[str, list[list[int]]] = {"main": [], "article": [], "form": []}  # furniture by name around each of them
         self.parts: list[str] = []
         self.tags = self.linked = self.links = 0
         self.kinds, self.above = [""], [0]  # each region's tag, and the region around it
@@ -72,7 +74,7 @@ class _Lines(HTMLParser):
         if tag in _BLOCK:
             self.cut()
             if self.open and self.open[-1][0] == "p":  # a new block ends an open paragraph
-                self.open.pop()
+                self._close(len(self.open) - 1)
         elif tag in ("br", "td", "th"):
             self.parts.append(" ")
         self.tags += 1
@@ -81,7 +83,7 @@ class _Lines(HTMLParser):
             return
         _, out, region, never, _ = self.open[-1] if self.open else ("", False, 0, False, 0)
         values = {k: v or "" for k, v in attrs}
-        within = any(t in ("article", "main") for t, *_ in self.open) if tag == "header" else False
+        within = self.places.get("article") or self.places.get("main")
         never = (
             never
             or tag in _SKIP
@@ -91,27 +93,37 @@ class _Lines(HTMLParser):
             or bool(_HIDDEN.search(values.get("style", "")))
         )
         # An article inside another one is a comment or a teaser, and its names count.
-        own = tag in ("html", "body", "main") or tag == "article" and all(t != "article" for t, *_ in self.open)
-        named = not (never or own or self.number in self.wrappers) and any(_named_furniture(values.get(k, "")) for k in ("class", "id"))
-        if own and not never and tag in self.around:
+        own = tag in ("html", "body", "main") or tag == "article" and not self.places.get("article")
+        named = not (never or own or self.number in self.wrappers) and (tag == "form" or any(_named_furniture(values.get(k, "")) for k in ("class", "id")))
+        if own and not never and tag in self.around and not self.places.get(tag):
             self.around[tag].append([n for *_, n in self.open if n])
+        elif tag == "form" and named and not out:
+            self.around[tag].append([self.number])
         if tag in _REGION:
             self.kinds.append(tag)
             self.above.append(region)
             region = len(self.above) - 1
+            self.regions.append(len(self.open))
+        self.places.setdefault(tag, []).append(len(self.open))
         self.links += tag == "a"
         self.open.append((tag, out or never or named, region, never, self.number if named else 0))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCK:
             self.cut()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                self.links -= sum(t == "a" for t, *_ in self.open[i:])
-                del self.open[i:]
-                break
-            if self.open[i][0] in _REGION and tag not in _BLOCK:
-                break  # a stray inline end tag closes nothing outside its container
+        at = self.places.get(tag)
+        # A stray inline end tag closes nothing outside its container.
+        if at and (tag in _BLOCK or tag in _REGION or not self.regions or self.regions[-1] < at[-1]):
+            self._close(at[-1])
+
+    def _close(self, at: int) -> None:
+        """Close the element that stands at ``at`` and all inside it."""
+        while len(self.open) > at:
+            tag = self.open.pop()[0]
+            self.places[tag].pop()
+            self.links -= tag == "a"
+            if tag in _REGION:
+                self.regions.pop()
 
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][1]):
@@ -131,11 +143,11 @@ def _parse(html: str, wrappers: frozenset[int] = frozenset()) -> _Lines:
 def _read(html: str) -> _Lines:
     """The page's lines outside furniture.
 
-    An element named like furniture is a wrapper if it holds the page's main element, or its only articles and in
-    them more text than the rest of the page has. The page is then read again with it.
+    A form or an element named like furniture is a wrapper if it holds the page's main element, or its only articles and in
+    them more text than the rest of the page has; so is a form that holds most of the page's text. The page is then read again with it.
     """
     page = _parse(html)
-    for tag in ("main", "article"):
+    for tag in ("main", "article", "form"):
         fewest = min(page.around[tag], key=len, default=[])
         if fewest:
             found = {n for names in page.around[tag] if len(names) == len(fewest) for n in names}
@@ -163,10 +175,13 @@ def _content(parser: _Lines, region: np.ndarray, chosen: np.ndarray) -> np.ndarr
     if not len(loose):
         return keep
     parts = np.unique(region[loose]).tolist()
-    common = parts[0]
-    for r in parts[1:]:
-        while common != r:
-            common, r = min(common, r), above[max(common, r)]
+    inside = np.bincount(parts, minlength=len(above)).tolist()
+    common = 0
+    for r in range(len(above) - 1, 0, -1):  # the innermost region that holds all parts
+        if inside[r] == len(parts):
+            common = r
+            break
+        inside[above[r]] += inside[r]
     if common in parts and kinds[above[common]] not in ("", "body"):
         common = above[common]
     within = np.zeros(len(above), dtype=bool)

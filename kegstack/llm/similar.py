@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from kegstack.llm import text as T
-from kegstack.llm.components import components
+from kegstack.operators.graph import components
 from kegstack.session import work_root
 
 #: Turns the texts of a block into ``(shingle hashes, row of each)``.

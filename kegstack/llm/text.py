@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 #: Texts are processed in blocks of at most this many bytes (or one longer text), which bounds memory.
 BLOCK_BYTES = 4 << 20
@@ -21,6 +22,8 @@ BLOCK_BYTES = 4 << 20
 _P = 0x9E3779B97F4A7C15 | 1
 _P_INVERSE = pow(_P, -1, 1 << 64)
 _CHUNK = 1 << 15
+#: From about 1,000 bytes on, some regular patterns of two letters collide in any polynomial modulo 2^64.
+_LONG = 512
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
 _WORD = np.zeros(256, dtype=bool)
@@ -123,7 +126,10 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         np.cumsum(part, out=total[at + 1 : at + 1 + len(part)])
     h = total[ends] - total[starts]
     h *= _table("inverse", _P_INVERSE, len(data) + 1)[starts]
-    return mix(h)
+    h = mix(h)
+    for i in np.flatnonzero(ends - starts >= _LONG).tolist():
+        h[i] = xxhash.xxh3_64_intdigest(data[starts[i] : ends[i]].tobytes())
+    return h
 
 
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

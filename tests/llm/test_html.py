@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from html import unescape
 
 from kegstack.llm.html import extract_text, main_text, page_texts
@@ -72,3 +73,18 @@ def test_nulls_and_no_rows(spark):
     df = spark.createDataFrame([(1, None, None, "x"), (1, "u", "<p>hi", "y")], "page_id long, url string, html string, text string")
     assert sorted(r.text for r in extract_text(df).collect()) == ["", "hi"]
     assert extract_text(df.limit(0)).collect() == []
+
+
+def test_page_inside_a_form():
+    text = "A long paragraph about barley, water and yeast, with enough words to be the article. " * 3
+    login = "<form><label>Name</label><input></form>"
+    for inner in (f"<article><p>{text}</p></article>", f"<main><p>{text}</p></main>", f"<div><p>{text}</p><p>{text}</p></div>"):
+        assert main_text(f"<body><form action='/page'>{inner}</form></body>").startswith(text.strip())
+    assert main_text(f"<body>{login}<article><p>{text}</p></article></body>") == text.strip()
+
+
+def test_deep_and_unclosed_elements_take_linear_time():
+    for tag in ("div", "b", "article", "main", "section", "p"):
+        start = time.monotonic()
+        assert "words" in main_text("<body>" + f"<{tag}>some plain words here " * 100_000 + "</i></p>" * 1000)
+        assert time.monotonic() - start < 60

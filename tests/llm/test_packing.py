@@ -32,6 +32,18 @@ def test_lengths_are_packed_whole_and_tight():
     assert pack_lengths(np.zeros(2049, dtype=int), 2048) == []
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs the tokenizer files")
+def test_long_words_of_two_letters_are_told_apart(spark):
+    # Made-up words: each letter says whether its position has an odd number of one bits, and the second word has them swapped.
+    words = ["".join(pair[i.bit_count() % 2] for i in range(4096)) for pair in ("ab", "ba")]
+    got = pack_documents(spark.createDataFrame(list(enumerate(words)), "doc_id long, text string").coalesce(1), TOKENIZER).collect()
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    for doc, word in enumerate(words):
+        ids = np.array([*tokenizer.encode(word, add_special_tokens=False).ids, 0], dtype="<u4")
+        for r in (r for r in got if r.doc_id == doc):
+            assert r.ids_crc32 == zlib.crc32(ids[r.start : r.start + r.length].tobytes())
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs the tokenizer files")
 def test_pieces_hold_the_tokenizers_ids(spark):
     rng = random.Random(2)
