@@ -28,7 +28,8 @@ def is_json(text: Column | str) -> Column:
     ok = F.lit(True)
     for before, after in (('{"v":', "}"), ('{"v":[', "]}")):
         wrapped = F.concat(F.lit(before), _c(text), F.lit(after))
-        ok &= F.from_json(wrapped, "v string, _corrupt_record string", STRICT_JSON)["_corrupt_record"].isNull()
+        # The value itself is not asked for, so the parser only passes over it.
+        ok &= F.from_json(wrapped, "none string, _corrupt_record string", STRICT_JSON)["_corrupt_record"].isNull()
     return _c(text).isNotNull() & ~F.regexp_like(_c(text), F.lit(r"^\s*$")) & ok
 
 
