@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kegstack.llm import text as T
-from kegstack.llm.shared import PAIRS, by_item, pack_pairs, parts, shared_keys
+from kegstack.llm.shared import PAIRS, by_item, pack_pairs, parts, shared_keys_by_item
 from kegstack.llm.suffixes import equal_prefix_groups, suffix_order, words_at
 
 _ANCHOR = 16
@@ -89,26 +89,16 @@ def _send_anchors(length: int, buckets: int) -> Callable[[Iterable[pa.RecordBatc
     return send
 
 
-def _packed_lists(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    """Values of lists of packed binaries, and how many each row has."""
-    rows = column.offsets.to_numpy()
-    flat = column.values
-    data, offsets = T.text_bytes(flat)
-    size = np.dtype(kind).itemsize
-    ends = offsets[rows]
-    return np.frombuffer(data[ends[0] : ends[-1]].tobytes(), dtype=kind), np.diff(ends) // size
-
-
 def _send_segments(length: int, buckets: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in T.blocks(batches, "text"):
             data, offsets = T.text_bytes(block.column("text"))
             ids = block.column("doc_id").to_numpy()
             keys, row, first, last = anchor_runs(data, offsets, length)
-            shared, counts = _packed_lists(block.column("anchors"), np.uint64)
-            owner = np.repeat(np.arange(len(ids), dtype=np.uint64), counts)
-            tag = np.uint64(0x9E3779B97F4A7C15)
-            at = np.flatnonzero(np.isin(keys ^ T.mix(row.astype(np.uint64) * tag), shared ^ T.mix(owner * tag)))
+            anchors, ends = T.text_bytes(block.column("anchors"))
+            owner = np.repeat(np.arange(len(ids), dtype=np.uint64), np.diff(ends) // 4)
+            shared = np.frombuffer(anchors[ends[0] : ends[-1]].tobytes(), dtype=np.uint32) | owner << np.uint64(32)
+            at = np.flatnonzero(np.isin(keys >> np.uint64(32) | row.astype(np.uint64) << np.uint64(32), shared))
             if not len(at):
                 continue
             keys, row, first, sizes = keys[at], row[at], first[at], last[at] - first[at] + length
@@ -230,8 +220,8 @@ def _digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _repeat_spans(docs: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     """``(doc_id, spans)``: packed byte ranges to remove from each document that has any."""
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shared = shared_keys(docs.select("doc_id", "text").mapInArrow(_send_anchors(length, buckets), PAIRS), packed=True)
-    shared = shared.groupBy(F.col("item").alias("doc_id")).agg(F.collect_list("keys").alias("anchors"))
+    shared = shared_keys_by_item(docs.select("doc_id", "text").mapInArrow(_send_anchors(length, buckets), PAIRS))
+    shared = shared.select(F.col("item").alias("doc_id"), F.col("keys").alias("anchors"))
     segments = texts.join(shared, "doc_id").mapInArrow(
         _send_segments(length, buckets * 16), "bucket int, text binary, sizes binary, docs binary, begins binary"
     )

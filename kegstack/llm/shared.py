@@ -8,7 +8,7 @@ of all items share brings at most two entries per block to its task.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -85,9 +85,32 @@ def _keep_shared(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray
     yield items[at], keys[at]
 
 
-def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for items, keys in _keep_shared(batches):
-        yield from by_item(items, keys, ["item", "keys"])
+def _deal(buckets: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Send shared keys on, in one row per bucket of items; half of a key's bits are enough to know it again within an item."""
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for items, keys in _keep_shared(batches):
+            out = []
+            for b, p in parts(T.mix(items.view(np.uint64)), buckets):
+                p = p[np.argsort(items[p], kind="stable")]
+                first = np.flatnonzero(np.concatenate([[True], items[p[1:]] != items[p[:-1]]]))
+                counts = np.diff(np.append(first, len(p))).astype(np.int32)
+                out.append((b, items[p[first]].tobytes(), counts.tobytes(), (keys[p] >> np.uint64(32)).astype(np.uint32).tobytes()))
+            if out:
+                kinds = (pa.int32(), pa.binary(), pa.binary(), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], ["bucket", "items", "counts", "keys"])
+
+    return deal
+
+
+def _gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    items, keys = [], []
+    for batch in batches:
+        for i, n, k in zip(*(batch.column(c).to_pylist() for c in ("items", "counts", "keys"))):
+            items.append(np.repeat(np.frombuffer(i, dtype=np.int64), np.frombuffer(n, dtype=np.int32)))
+            keys.append(np.frombuffer(k, dtype=np.uint32))
+    if items:
+        yield from by_item(np.concatenate(items), np.concatenate(keys), ["item", "keys"])
 
 
 def _flat(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +118,14 @@ def _flat(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(items)], ["key", "item"])
 
 
-def shared_keys(pairs: DataFrame, packed: bool = False) -> DataFrame:
-    """The pairs whose key belongs to at least two items: ``key, item``, or ``item, keys`` with packed keys."""
+def shared_keys(pairs: DataFrame) -> DataFrame:
+    """``key, item`` of the pairs whose key belongs to at least two items."""
     dealt = pairs.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "bucket")
-    return dealt.mapInArrow(_packed, "item long, keys binary") if packed else dealt.mapInArrow(_flat, "key long, item long")
+    return dealt.mapInArrow(_flat, "key long, item long")
+
+
+def shared_keys_by_item(pairs: DataFrame) -> DataFrame:
+    """``item, keys``: one row per item with the upper 32 bits of each of its shared keys, packed."""
+    buckets = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = pairs.repartition(buckets, "bucket").mapInArrow(_deal(buckets), "bucket int, items binary, counts binary, keys binary")
+    return dealt.repartition(buckets, "bucket").mapInArrow(_gather, "item long, keys binary")
