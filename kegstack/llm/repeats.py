@@ -84,7 +84,8 @@ def _send_anchors(length: int, buckets: int) -> Callable[[Iterable[pa.RecordBatc
             data, offsets = T.text_bytes(block.column("text"))
             keys, row, _, _ = anchor_runs(data, offsets, length)
             if len(keys):
-                yield pack_pairs(keys, block.column("doc_id").to_numpy()[row], buckets)
+                # Six bytes tell the anchors of 100 TB apart; a false match only sends a segment too many.
+                yield pack_pairs(keys & ~np.uint64(0xFFFF), block.column("doc_id").to_numpy()[row], buckets)
 
     return send
 

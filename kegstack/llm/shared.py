@@ -28,6 +28,15 @@ def parts(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
         yield from zip(found.tolist(), np.split(order, starts[1:]))
 
 
+def to_planes(values: np.ndarray) -> bytes:
+    """The first bytes of all 64-bit values, then all second ones and so on: ordered or small values compress far better."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_planes(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
 def pack_pairs(keys: np.ndarray, items: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Rows of ``PAIRS`` for 64-bit keys and their items."""
     order = np.argsort(keys)
@@ -43,9 +52,9 @@ def pack_pairs(keys: np.ndarray, items: np.ndarray, buckets: int) -> pa.RecordBa
         known[order] = ~ends
     out = []
     for flag in (False, True):
-        at = np.flatnonzero(known == flag)
+        at = order[known[order] == flag]
         spread = T.mix(items[at].view(np.uint64)) if flag else keys[at]
-        out += [(b, flag, keys[at[p]].tobytes(), items[at[p]].tobytes()) for b, p in parts(spread, buckets)]
+        out += [(b, flag, to_planes(keys[at[p]]), to_planes(items[at[p]])) for b, p in parts(spread, buckets)]
     kinds = (pa.int32(), pa.bool_(), pa.binary(), pa.binary())
     columns = zip(*out) if out else ([], [], [], [])
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["bucket", "known", "keys", "items"])
@@ -68,7 +77,7 @@ def _keep_shared(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray
     keys, items = [], []
     for batch in batches:
         for known, k, i in zip(*(batch.column(c).to_pylist() for c in ("known", "keys", "items"))):
-            k, i = np.frombuffer(k, dtype=np.uint64), np.frombuffer(i, dtype=np.int64)
+            k, i = from_planes(k, np.uint64), from_planes(i, np.int64)
             if known:
                 yield i, k
             else:
