@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kegstack.operators import graph
 from kegstack.operators import ingest as ingest_ops
+from kegstack.session import work_root
 from kegstack.sources.eventlog import epoch_ms, event_is, parse_events
 from kegstack.sources.tables import load
 
@@ -160,6 +161,47 @@ def failed_job_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def failure_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every job that failed or never ended: the stage where it broke, its failed tasks, and the datasets that depend on it.
+
+    A job broke in its first stage with a failure reason. Without one, as after a crash, it got as far as its last stage with a finished task.
+    """
+    # Several branches below read the events; parsing them once is cheaper.
+    work_root(spark)
+    ev = events(spark, tables_dir).filter("valid").checkpoint()
+    history = job_history(ev)
+    jobs = history.filter("outcome != 'succeeded'").select("log_name", "job_id", "run_id", "outcome", "error", "outputs")
+    task, reason = event_is("TaskEnd"), F.col("e.`Stage Info`.`Failure Reason`")
+    failed = task & F.col("e.`Task Info`.Failed")
+    stages = (
+        ev.filter(task | event_is("StageCompleted"))
+        .groupBy("log_name", F.when(task, F.col("e.`Stage ID`")).otherwise(F.col("e.`Stage Info`.`Stage ID`")).alias("stage_id"))
+        .agg(
+            F.max(~task & reason.isNotNull()).alias("broke"),
+            F.max(task).alias("ran"),
+            F.count_if(failed).alias("failed_tasks"),
+            F.sort_array(F.collect_set(F.when(failed, F.col("e.`Task Info`.Host")))).alias("hosts"),
+            F.sort_array(F.collect_set(F.when(failed, F.col("e.`Task End Reason`.`Class Name`")))).alias("causes"),
+        )
+    )
+    stages_of = ev.filter(event_is("JobStart")).select("log_name", F.col("e.`Job ID`").alias("job_id"), F.explode("e.`Stage IDs`").alias("stage_id"))
+    facts = F.struct("stage_id", "failed_tasks", "hosts", "causes")
+    place = stages_of.join(stages, ["log_name", "stage_id"]).groupBy("log_name", "job_id").agg(
+        F.coalesce(F.min(F.when(F.col("broke"), facts)), F.max(F.when(F.col("ran"), facts))).alias("at")
+    )
+    edges = graph.edges_from_jobs(history.filter("outcome = 'succeeded'")).select("source", "target").distinct()
+    upstream = graph.upstream_closure(edges).select(F.col("upstream").alias("output"), "dataset")
+    written = jobs.select("log_name", "job_id", F.explode("outputs").alias("output"))
+    reached = written.select("log_name", "job_id", F.col("output").alias("dataset")).unionByName(written.join(upstream, "output").drop("output"))
+    affected = reached.groupBy("log_name", "job_id").agg(F.sort_array(F.collect_set("dataset")).alias("affected"))
+    none = F.array().cast("array<string>")
+    return jobs.join(place, ["log_name", "job_id"], "left").join(affected, ["log_name", "job_id"], "left").select(
+        "log_name", "job_id", "run_id", "outcome", "error", "at.stage_id",
+        F.coalesce("at.failed_tasks", F.lit(0)).cast("bigint").alias("failed_tasks"),
+        *[F.coalesce(c, none).alias(c.split(".")[-1]) for c in ("at.hosts", "at.causes", "affected")],
+    )
+
+
 def run_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A report card per refresh run: fetch results beside the outcome of the apps that processed it."""
     meta = load(spark, tables_dir, "meta_replies")

@@ -27,13 +27,16 @@ EVENT_SCHEMA = T.StructType(
                 ]
             ),
         ),
+        T.StructField("Stage IDs", T.ArrayType(T.LongType())),
         T.StructField("Stage ID", T.LongType()),
+        T.StructField("Task End Reason", T.StructType([T.StructField("Class Name", T.StringType())])),
         T.StructField(
             "Task Info",
             T.StructType(
                 [
                     T.StructField("Launch Time", T.LongType()),
                     T.StructField("Finish Time", T.LongType()),
+                    T.StructField("Host", T.StringType()),
                     T.StructField("Failed", T.BooleanType()),
                 ]
             ),
@@ -50,6 +53,7 @@ EVENT_SCHEMA = T.StructType(
                 [
                     T.StructField("Stage ID", T.LongType()),
                     T.StructField("Number of Tasks", T.LongType()),
+                    T.StructField("Failure Reason", T.StringType()),
                 ]
             ),
         ),
