@@ -154,7 +154,14 @@ def _overwrite_partitions(spark: SparkSession, out: DataFrame, name: str, parts:
     staged = out.checkpoint(eager=True)
     if staged.limit(1).count() == 0:
         return False
-    staged.write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
+    # For a catalog table Spark heeds only the session's setting, not the writer's option.
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    spark.conf.set(mode, "dynamic")
+    try:
+        staged.write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(mode, before)
     spark.catalog.refreshTable(name)
     return True
 
