@@ -1,10 +1,11 @@
-"""Long reply bodies are parsed once."""
+"""Long reply bodies are parsed once and reach Python a few at a time."""
 
 from __future__ import annotations
 
 from contextlib import redirect_stdout
 from io import StringIO
 
+from kegstack.operators import purge
 from kegstack.plans.ingest import worker_throughput
 
 
@@ -14,3 +15,20 @@ def test_worker_throughput_parses_each_body_once(spark, sf001):
         worker_throughput(spark, sf001).explain()
     # The records, and two looks at whether the body is one whole JSON value.
     assert plan.getvalue().count("from_json(") == 3
+
+
+def test_purging_hands_python_few_lines_at_once(spark, monkeypatch):
+    most, cut = purge.BATCH, purge._cut
+
+    def watched(batches):
+        for batch in batches:
+            assert batch.num_rows <= most
+            yield from cut([batch])
+
+    monkeypatch.setattr(purge, "_cut", watched)
+    # Made-up landed lines for the test.
+    lines = spark.range(1000).selectExpr("id AS page", """concat('[{"id": "', id, '"}, {"id": "x"}]') AS body""").coalesce(1)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    got = purge.purge_records(lines, spark.createDataFrame([("x",)], "id string"), ("page",))
+    assert got.filter("removed = 1 AND kept = 1").count() == 1000
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
