@@ -166,3 +166,12 @@ def test_failed_replace_keeps_landed_lines(spark, sf001):
     with pytest.raises(IngestError):
         layers.land(spark, s, 424242, replace=True)
     assert same_rows(rows(layers.read_landed_lines(spark, s)), before)
+
+
+def test_snapshot_of_one_run(spark, sf0001):
+    each = listings.run_snapshots(spark, sf0001)
+    for run_id in [r[0] for r in each.select("run_id").distinct().collect()]:
+        one = listings.run_snapshot(spark, sf0001, run_id)
+        assert same_rows(rows(one), rows(each.filter(F.col("run_id") == run_id).drop("run_id")))
+        # One shuffle by id serves both the snapshot and a join with other rows of the same ids.
+        assert "Aggregate [id#" in one._jdf.queryExecution().optimizedPlan().toString()
