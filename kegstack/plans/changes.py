@@ -23,10 +23,14 @@ def with_previous(edits: DataFrame, fields: list[str]) -> DataFrame:
     place = F.struct("changed_at", "edit_id", F.struct(*fields).alias("at"))
     last = dealt.groupBy("listing_id", "_day").agg(F.max(place)["at"].alias("_last"))
     before = F.lag("_last").over(Window.partitionBy("listing_id").orderBy("_day"))
-    openings = last.withColumn("_last", before).filter(F.col("_last").isNotNull()).withColumn("_opens", F.lit(True))
-    rows = dealt.withColumns({"_last": F.struct(*fields), "_opens": F.lit(False)}).unionByName(openings, allowMissingColumns=True)
+    openings = last.withColumn("_last", before).filter(F.col("_last").isNotNull())
+    openings = openings.select("listing_id", "_day", *[F.col("_last")[c].alias(c) for c in fields], F.lit(True).alias("_opens"))
+    rows = dealt.withColumn("_opens", F.lit(False)).unionByName(openings, allowMissingColumns=True)
     order = Window.partitionBy("listing_id", "_day").orderBy(F.desc("_opens"), "changed_at", "edit_id")
-    return rows.withColumn("previous", F.lag("_last").over(order)).filter(~F.col("_opens")).drop("_day", "_last", "_opens")
+    # Field by field: the lag of a struct would send every value through the shuffle twice.
+    before = F.struct(*[F.lag(c).over(order).alias(c) for c in fields])
+    rows = rows.withColumn("previous", F.when(F.lag("_opens").over(order).isNotNull(), before))
+    return rows.filter(~F.col("_opens")).drop("_day", "_opens")
 
 
 def value_provenance(spark: SparkSession, tables_dir: str) -> DataFrame:

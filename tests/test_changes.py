@@ -51,3 +51,10 @@ def test_changes_of_type(spark, data_root, table_set):
                 current = (kind, e.changed_at)
     want = [(*pair, len(h), len({i for i, _ in h}), sum(d for _, d in h) / len(h)) for pair, h in held.items()]
     assert want and same_rows(rows(changes.type_transitions(spark, folder)), want)
+
+
+def test_previous_edits_are_read_field_by_field(spark):
+    edits = spark.sql("SELECT 'a' AS listing_id, id AS edit_id, timestamp_seconds(id * 50000) AS changed_at, string(id) AS name FROM range(4)")
+    found = changes.with_previous(edits, ["name"])
+    assert sorted((r.edit_id, r.previous and r.previous.name) for r in found.collect()) == [(0, None), (1, "0"), (2, "1"), (3, "2")]
+    assert "lag(name#" in found._jdf.queryExecution().optimizedPlan().toString()  # no second copy of the values is shuffled
