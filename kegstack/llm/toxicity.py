@@ -1,9 +1,10 @@
-"""Toxicity scores without hand labels: many weak voters, one label model, and a linear classifier.
+"""Toxicity scores from few or no hand labels: many weak voters, one label model, and a linear classifier.
 
 Each voter speaks up if a text holds certain words, a phrase or a pattern. None is reliable alone, and some
 speak up together. A generative model estimates from all documents how often each voter speaks in toxic and in
 clean texts, and which voters depend on each other. Its posterior labels train a linear classifier over all words, so that
-texts are also judged by words that no voter knows. Labelled documents only turn its margin into a probability.
+texts are also judged by words that no voter knows. Where a document has a hand label, that label replaces the posterior one, so the
+classifier also learns insults in languages that no voter speaks. It knows words by their beginnings too, since many languages inflect them.
 """
 
 from __future__ import annotations
@@ -55,8 +56,10 @@ PATTERNS = 2
 VOTERS = len(LEXICON) + len(COURTESY) + PATTERNS
 #: Documents that the classifier learns from: at most so many that are more likely toxic, and as many others.
 PER_SIDE = 4000
-#: Most frequent words of these documents that it may use.
+#: Most frequent words and beginnings of words of these documents that it may use.
 VOCABULARY = 1 << 16
+#: Letters of a word's beginning.
+BEGINNING = 4
 
 
 def _hashes(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -67,6 +70,19 @@ def _hashes(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return data, offsets, T.span_hashes(folded, starts, ends), rows
 
 
+def _features(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and row of each word and of each longer word's beginning, in order of the rows."""
+    data, offsets = T.text_bytes(block.column("text"))
+    folded = T.fold_case(data) if len(data) else data
+    starts, ends, rows = T.words(folded, offsets)
+    hashes = T.span_hashes(folded, starts, ends)
+    letter = (folded & 0xC0) != 0x80  # the first byte of each character
+    places = np.append(np.flatnonzero(letter), np.full(BEGINNING, len(folded)))
+    cut = places[np.cumsum(letter)[starts] - 1 + BEGINNING] if len(starts) else ends
+    begun = np.where(cut < ends, T.mix(T.span_hashes(folded, starts, np.minimum(cut, ends)) + np.uint64(BEGINNING)), hashes)
+    return np.stack([hashes, begun], axis=1).ravel(), np.repeat(rows, 2)
+
+
 def _terms() -> dict[int, tuple[np.ndarray, np.ndarray]]:
     """By number of words: the sorted hashes of all terms, and the voter of each."""
     found: dict[int, list[tuple[int, int]]] = {}
@@ -204,7 +220,7 @@ def fit_label_model(patterns: DataFrame, rounds: int = 12) -> LabelModel:
 
 @dataclass
 class ToxicityModel:
-    """Weights by the hash of a word that occurs in the text, and the slope and shift that make a probability."""
+    """Weights by the hash of a word or beginning that occurs in the text, and the slope and shift that make a probability."""
 
     words: np.ndarray
     weights: np.ndarray
@@ -269,9 +285,9 @@ def _judged(model: LabelModel) -> Callable[[Iterable[pa.RecordBatch]], Iterator[
 
 
 def _worded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's different words as hashes."""
+    """Each text's different words and beginnings as hashes."""
     for block in T.blocks(batches, "text"):
-        _, _, hashes, rows = _hashes(block)
+        hashes, rows = _features(block)
         at = np.searchsorted(rows, np.arange(block.num_rows + 1))
         words = [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(at[:-1], at[1:])]
         others = [c for c in block.schema.names if c != "text"]
@@ -281,45 +297,46 @@ def _worded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_toxicity(docs: DataFrame, labels: DataFrame | None = None, per_side: int = PER_SIDE) -> ToxicityModel:
     """Fit the label model on all ``docs`` (``doc_id, text``) and the classifier on at most ``2 * per_side`` of them.
 
-    ``labels`` (``doc_id, toxic``; 0 or 1, null: unknown) turn margins into probabilities; without any, the
-    posterior labels do. Without documents every text gets the same score.
+    ``labels`` (``doc_id, toxic``; 0 or 1, null: unknown) replace the posterior labels of their documents, which are taken first,
+    and turn margins into probabilities; without any, the posterior labels do. Without documents every text gets the same score.
     """
     work_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     voted = docs.mapInArrow(_voted, "doc_id long, votes long").checkpoint()
     patterns = voted.groupBy("votes").agg(F.count("*").alias("n")).checkpoint()
-    judged = voted.mapInArrow(_judged(fit_label_model(patterns)), "doc_id long, toxic double")
-    totals = judged.agg(F.count_if(F.col("toxic") >= 0.5), F.count_if(F.col("toxic") < 0.5)).first()
+    judged = voted.mapInArrow(_judged(fit_label_model(patterns)), "doc_id long, toxic double").withColumn("told", F.lit(False))
+    if labels is not None:
+        known = labels.filter("toxic is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("toxic").cast("double").alias("label"))
+        judged = judged.join(known, "doc_id", "left").select("doc_id", F.coalesce("label", "toxic").alias("toxic"), F.col("label").isNotNull().alias("told"))
+    judged = judged.checkpoint()
     draw, sides = F.xxhash64(F.lit(23), "doc_id"), []
-    for total, side in zip(totals, (F.col("toxic") >= 0.5, F.col("toxic") < 0.5)):
-        chosen = judged.filter(side).orderBy(draw, "doc_id").limit(per_side)
-        sides.append(chosen.withColumn("weight", F.lit(total / max(min(total, per_side), 1))))
+    for side in (F.col("toxic") >= 0.5, F.col("toxic") < 0.5):
+        total, told = judged.filter(side).agg(F.count("*"), F.count_if("told")).first()
+        chosen = judged.filter(side).orderBy(F.desc("told"), draw, "doc_id").limit(per_side)
+        weights = [F.lit(n / max(min(n, per_side), 1)).alias(name) for n, name in ((total, "weight"), (told, "told_weight"))]
+        sides.append(chosen.select("doc_id", "toxic", weights[0], F.when(F.col("told"), weights[1]).otherwise(0.0).alias("told_weight")))
     chosen = sides[0].unionByName(sides[1]).dropDuplicates(["doc_id"])
-    kind = "doc_id long, toxic double, weight double, words array<long>"
-    worded = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "weight", "text").mapInArrow(_worded, kind).checkpoint()
+    facts = ["doc_id", "toxic", "weight", "told_weight"]
+    kind = "doc_id long, toxic double, weight double, told_weight double"
+    worded = docs.join(F.broadcast(chosen), "doc_id").select(*facts, "text").mapInArrow(_worded, f"{kind}, words array<long>").checkpoint()
     common = worded.select(F.explode("words").alias("word")).groupBy("word").count().filter("count >= 5")
     words = np.sort(np.array([r["word"] for r in common.orderBy(F.desc("count"), "word").limit(VOCABULARY).collect()], dtype=np.int64).view(np.uint64))
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             used = [_at(np.array(w, dtype=np.int64).view(np.uint64), words)[1].astype(np.int32).tobytes() for w in batch.column("words").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(used, pa.binary())], ["doc_id", "toxic", "weight", "places"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(used, pa.binary())], [*facts, "places"])
 
-    rows = worded.mapInArrow(place, "doc_id long, toxic double, weight double, places binary").orderBy("doc_id").collect()
+    rows = worded.mapInArrow(place, f"{kind}, places binary").orderBy("doc_id").collect()
     if not rows:
         return ToxicityModel(np.zeros(0, dtype=np.uint64), np.zeros(0), 0.0)
     used = [np.frombuffer(r["places"], dtype=np.int32) for r in rows]
     word, row = np.concatenate(used), np.repeat(np.arange(len(rows)), [len(u) for u in used])
-    label, weight = np.array([r["toxic"] for r in rows]), np.array([r["weight"] for r in rows])
+    label, weight, told = (np.array([r[c] for r in rows]) for c in facts[1:])
     weights, bias = _train(word, row, label, np.sqrt(weight), len(words))
     margin = np.bincount(row, weights=weights[word], minlength=len(rows)) + bias
-    told = {}
-    if labels is not None:
-        known = labels.filter("toxic is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("double").alias("told"))
-        told = {r["doc_id"]: r["told"] for r in known.join(F.broadcast(chosen.select("doc_id")), "doc_id").collect()}
-    at = np.array([i for i, r in enumerate(rows) if r["doc_id"] in told], dtype=np.int64)
-    marks = np.array([told[rows[i]["doc_id"]] for i in at]) if len(at) else label
-    slope, shift = _calibrate(margin[at] if len(at) else margin, marks, weight[at] if len(at) else weight)
+    at = np.flatnonzero(told)
+    slope, shift = _calibrate(margin[at], label[at], told[at]) if len(at) else _calibrate(margin, label, weight)
     kept = np.flatnonzero(weights)
     return ToxicityModel(words[kept], weights[kept], bias, slope, shift)
 
@@ -332,7 +349,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in T.blocks(batches, "text"):
-            _, _, hashes, rows = _hashes(block)
+            hashes, rows = _features(block)
             yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(model.scores(model.margins(hashes, rows, block.num_rows)))], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(score, "doc_id long, score double")

@@ -42,6 +42,18 @@ def test_label_model_finds_accuracies_and_dependences(spark):
     assert (found == toxic).mean() > 0.97
 
 
+def test_labels_teach_insults_that_no_voter_knows(spark):
+    # A made-up language whose insults all begin alike, with an ending of their own.
+    rng = np.random.default_rng(3)
+    common = np.array(["telo", "marin", "sufa", "okel", "drini", "pavo", "lumet", "hasi"])
+    rows = [(i, " ".join([*rng.choice(common, 12), *([f"žgrumb{rng.integers(12)}", f"žgrumba{i}"] if i % 4 == 0 else [])])) for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(600)], "doc_id long, toxic int")
+    got = {r.doc_id: r.score for r in X.score_toxicity(docs, X.fit_toxicity(docs.filter("doc_id < 600"), labels)).collect()}
+    assert min(got[i] for i in range(600, 800) if i % 4 == 0) > 0.6
+    assert max(got[i] for i in range(600, 800) if i % 4) < 0.2
+
+
 def test_odd_rows(spark):
     # Made-up insults, repeated so that the classifier has something to learn from.
     rows = [(i, ["what a lovely day at the lake", "you stupid moron you pathetic clown", None, "", "...", "a very long text " * 20_000][i % 6]) for i in range(120)]
