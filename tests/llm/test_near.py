@@ -58,3 +58,17 @@ def test_components_of_chains_and_stars(spark):
     got = {r.item: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     want = {i: 1000 for i in range(1000, 1401)} | {i: 5 for i in [5, *range(10, 500)]} | {600: 600, 601: 600}
     assert got == want
+
+
+def test_components_move_links_once_per_step(spark):
+    links = spark.createDataFrame([(i, i + 1) for i in range(200) if i % 20], "a long, b long")
+    context = spark.sparkContext
+    context.setJobGroup("components", "count the stages")
+    try:
+        got = {r.item: r.root for r in components(links).collect()}
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert got == {i: max(i - 1, 0) // 20 * 20 + 1 for i in range(1, 201)}
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup("components") for stage in tracker.getJobInfo(job).stageIds}
+    assert len(stages) < 70  # every stage writes files for each of its tasks
